@@ -18,6 +18,19 @@ TIMESTAMP_LAYOUTS = (
     "M/d/yyyy H:m",       # 3/5/2024 7:04
 )
 
+# Cheap shape tests run before each layout is tried: each accepts every
+# text its layout can parse (and more), so a failed parse attempt - which
+# is costly - only happens for texts of the right shape.
+_LAYOUT_SHAPES = (
+    r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
+    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
+    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+ [AaPp][Mm]$",
+    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
+    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+:[0-9]+ [AaPp][Mm]$",
+    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+$",
+    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+$",
+)
+
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent.  Words such as NaN or Infinity, type
 # suffixes (1d, 1F) and decimal commas are not numbers.
@@ -30,7 +43,12 @@ SERIAL_PATTERN = r"([A-Za-z0-9]{8})\.(?i:csv)$"
 
 def parse_sample_time(raw: Column) -> Column:
     """Timestamp from the first layout that fits ``raw`` exactly, else null."""
-    return F.coalesce(*[F.try_to_timestamp(raw, F.lit(layout)) for layout in TIMESTAMP_LAYOUTS])
+    return F.coalesce(
+        *[
+            F.when(raw.rlike(shape), F.try_to_timestamp(raw, F.lit(layout)))
+            for shape, layout in zip(_LAYOUT_SHAPES, TIMESTAMP_LAYOUTS)
+        ]
+    )
 
 
 def numeric_value(raw: Column) -> Column:

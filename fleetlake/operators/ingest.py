@@ -54,7 +54,9 @@ class LogIngest:
 
     @cached_property
     def shares(self) -> DataFrame:
-        return H.split_multi_engine(self.headers, self.tables.split_rules, self.tables.header_aliases)
+        """Header cells per receiving engine, staged: every header operator reads it."""
+        split = H.split_multi_engine(self.headers, self.tables.split_rules, self.tables.header_aliases)
+        return stage(split, "member-shares")
 
     @cached_property
     def fed(self) -> DataFrame:

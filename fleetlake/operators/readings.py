@@ -17,6 +17,7 @@ from fleetlake.functions.calendar import month_start
 from fleetlake.functions.text import numeric_value, parse_sample_time
 from fleetlake.operators.headers import SHARE
 from fleetlake.operators.rules import Sentinels
+from fleetlake.sources.stage import spread
 from fleetlake.schema import READING_COLUMNS, SIGNALS
 
 TS_AND_SIGNALS = ("ts", *SIGNALS)
@@ -47,7 +48,7 @@ def raw_cells(sensor_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     short), ``extra_pos`` and the line's ``cells``.
     """
     lines = sensor_lines.where(F.col("line_no") > 0).select("batch_no", "archive", "member", "line_no", "cells")
-    joined = lines.join(layouts, ["archive", "member"])
+    joined = spread(lines).join(layouts, ["archive", "member"])
     return joined.select(
         "batch_no",
         "archive",
@@ -61,70 +62,78 @@ def raw_cells(sensor_lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def _failed(raw: F.Column, sentinels: Sentinels, parsed: F.Column) -> F.Column:
+def _failed(raw: F.Column, is_sentinel: F.Column, parsed: F.Column) -> F.Column:
     """A cell that is not empty, not a sentinel and does not parse."""
-    return (
-        raw.isNotNull()
-        & (F.trim(raw) != "")
-        & ~F.coalesce(sentinels.is_sentinel(raw), F.lit(False))
-        & parsed.isNull()
-    )
-
-
-FAILED_CELL = "struct<canonical:string,header:string,raw:string>"
+    return raw.isNotNull() & (F.trim(raw) != "") & ~F.coalesce(is_sentinel, F.lit(False)) & parsed.isNull()
 
 
 def typed_lines(cells: DataFrame, sentinels: Sentinels) -> DataFrame:
     """Every data line of every registered share, typed.
 
     Besides the readings (ts, signals, ``extras``) each line carries
-    ``failed``, the cells that were neither empty, sentinels nor valid
-    values, and ``empty``, true when no signal and no extra has a value.
-    Staging this one table serves the history and the cleaning reports
-    from a single pass over the raw lines.
+    ``failed_<signal>``, the raw text of a cell that was neither empty, a
+    sentinel nor a valid value (else null), ``extra_failed`` for failing
+    extra cells, and ``empty``, true when no signal and no extra has a
+    value.  Staging this one table serves the history and the cleaning
+    reports from a single pass over the raw lines.
+
+    Every per-signal check is a plain column expression, so it stays in
+    generated code; arrays are used only for the profile extras.
     """
-    raw_ts = F.col("raw_ts")
-    parsed_ts = parse_sample_time(raw_ts)
-    ts = F.when(~F.coalesce(sentinels.is_sentinel(raw_ts), F.lit(False)), parsed_ts)
-    extra_values = F.transform(
-        F.col("extra_pos"),
-        lambda x: F.struct(
-            x["header"].alias("key"),
-            sentinels.value(F.get(F.col("cells"), x["position"])).alias("value"),
-        ),
-    )
-    extras = F.map_from_entries(F.filter(extra_values, lambda e: e["value"].isNotNull()))
-    signal_failures = F.array(
-        *[
-            F.when(
-                _failed(F.col(f"raw_{c}"), sentinels, parsed_ts if c == "ts" else numeric_value(F.col(f"raw_{c}"))),
-                F.struct(F.lit(c).alias("canonical"), F.lit(None).cast("string").alias("header"), F.col(f"raw_{c}").alias("raw")),
-            )
-            for c in TS_AND_SIGNALS
-        ]
+    parsed = cells.select(
+        "batch_no",
+        "archive",
+        "member",
+        "line_no",
+        "asset",
+        "raw_ts",
+        parse_sample_time(F.col("raw_ts")).alias("parsed_ts"),
+        *[F.col(f"raw_{c}") for c in SIGNALS],
+        *[numeric_value(F.col(f"raw_{c}")).alias(f"num_{c}") for c in SIGNALS],
+        F.transform(
+            F.col("extra_pos"),
+            lambda x: F.struct(
+                x["header"].alias("header"),
+                F.get(F.col("cells"), x["position"]).alias("raw"),
+                numeric_value(F.get(F.col("cells"), x["position"])).alias("num"),
+            ),
+        ).alias("extra_cells"),
     )
-
-    def extra_failure(x):
-        raw = F.get(F.col("cells"), x["position"])
-        return F.when(
-            _failed(raw, sentinels, numeric_value(raw)),
-            F.struct(F.lit(None).cast("string").alias("canonical"), x["header"].alias("header"), raw.alias("raw")),
+    ts_sentinel = sentinels.is_sentinel(F.col("raw_ts"))
+    ts = F.when(~F.coalesce(ts_sentinel, F.lit(False)), F.col("parsed_ts"))
+
+    def failed_text(c: str) -> F.Column:
+        raw, num = F.col(f"raw_{c}"), F.col(f"num_{c}")
+        return F.when(_failed(raw, sentinels.is_sentinel_parsed(raw, num), num), raw)
+
+    extras = F.map_from_entries(
+        F.filter(
+            F.transform(
+                F.col("extra_cells"),
+                lambda e: F.struct(e["header"].alias("key"), sentinels.value_parsed(e["num"]).alias("value")),
+            ),
+            lambda e: e["value"].isNotNull(),
         )
-
-    failed = F.filter(
-        F.concat(signal_failures.cast(f"array<{FAILED_CELL}>"), F.transform(F.col("extra_pos"), extra_failure).cast(f"array<{FAILED_CELL}>")),
-        lambda f: f.isNotNull(),
     )
-    typed = cells.select(
+    extra_failed = F.transform(
+        F.filter(
+            F.col("extra_cells"),
+            lambda e: _failed(e["raw"], sentinels.is_sentinel_parsed(e["raw"], e["num"]), e["num"]),
+        ),
+        lambda e: F.struct(e["header"].alias("header"), e["raw"].alias("raw")),
+    )
+    typed = parsed.select(
         "batch_no",
         "archive",
         "member",
         "line_no",
         "asset",
         ts.alias("ts"),
-        *[sentinels.value(F.col(f"raw_{c}")).alias(c) for c in SIGNALS],
+        *[sentinels.value_parsed(F.col(f"num_{c}")).alias(c) for c in SIGNALS],
         extras.alias("extras"),
-        failed.alias("failed"),
+        F.when(_failed(F.col("raw_ts"), ts_sentinel, F.col("parsed_ts")), F.col("raw_ts")).alias("failed_ts"),
+        *[failed_text(c).alias(f"failed_{c}") for c in SIGNALS],
+        extra_failed.alias("extra_failed"),
     )
     return typed.withColumn("empty", _is_empty_line())
 
@@ -157,15 +166,37 @@ def _cell_class(raw: F.Column, sentinels: Sentinels, parsed: F.Column) -> F.Colu
 
 
 def unparsed_cells_report(lines: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Per (archive, member, asset, header): the count of failed cells and the smallest one."""
-    failures = lines.select(*SHARE, F.explode("failed").alias("f")).select(*SHARE, "f.*")
-    per_cell = failures.groupBy(*SHARE, "canonical", "header").agg(
-        F.count(F.lit(1)).alias("n_failed"), F.min("raw").alias("example")
+    """Per (archive, member, asset, header): the count of failed cells and the smallest one.
+
+    Signals are counted in wide form and stacked after aggregation; the
+    chosen header of each canonical signal comes from the resolved headers.
+    """
+    wide = lines.groupBy(*SHARE).agg(
+        *[
+            F.struct(
+                F.lit(c).alias("canonical"),
+                F.count(f"failed_{c}").alias("n_failed"),
+                F.min(f"failed_{c}").alias("example"),
+            ).alias(f"f_{c}")
+            for c in TS_AND_SIGNALS
+        ]
+    )
+    stacked = wide.select(*SHARE, F.explode(F.array(*[F.col(f"f_{c}") for c in TS_AND_SIGNALS])).alias("f")).select(
+        *SHARE, "f.*"
+    )
+    signals = (
+        stacked.where(F.col("n_failed") > 0)
+        .join(resolved.select(*SHARE, "canonical", "header"), [*SHARE, "canonical"])
+        .select(*SHARE, "header", "n_failed", "example")
+    )
+    extras = (
+        lines.where(F.size("extra_failed") > 0)
+        .select(*SHARE, F.explode("extra_failed").alias("f"))
+        .groupBy(*SHARE, F.col("f.header").alias("header"))
+        .agg(F.count(F.lit(1)).alias("n_failed"), F.min("f.raw").alias("example"))
     )
-    headers = resolved.select(*SHARE, "canonical", F.col("header").alias("chosen"))
     return (
-        per_cell.join(headers, [*SHARE, "canonical"], "left")
-        .select(*SHARE, F.coalesce("header", "chosen").alias("header"), F.col("n_failed").cast("long"), "example")
+        signals.unionByName(extras)
         .groupBy(*SHARE, "header")
         .agg(F.sum("n_failed").cast("long").alias("n_failed"), F.min("example").alias("example"))
     )

@@ -44,6 +44,18 @@ class Sentinels:
         by_number = numeric_value(raw).isin(self.numbers) if self.numbers else F.lit(False)
         return F.when(raw.isNotNull(), by_text | F.coalesce(by_number, F.lit(False)))
 
+    def is_sentinel_parsed(self, raw, number):
+        """As ``is_sentinel``, given the cell's already parsed number."""
+        by_text = F.trim(raw).isin(self.texts) if self.texts else F.lit(False)
+        by_number = number.isin(self.numbers) if self.numbers else F.lit(False)
+        return F.when(raw.isNotNull(), by_text | F.coalesce(by_number, F.lit(False)))
+
+    def value_parsed(self, number):
+        """The parsed number, null when it equals a listed number."""
+        if not self.numbers:
+            return number
+        return F.when(~number.isin(self.numbers), number)
+
     def value(self, raw):
         """The cell as a double, null when empty, not a number or a sentinel."""
         number = numeric_value(raw)

@@ -275,3 +275,17 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = readings.where(~F.col("archive").isin(resolved_archives)) if resolved_archives else readings
     frames.append(rest.select("batch_no", "archive", "member", "line_no", "asset", "ts", "extras"))
     return U.union_by_name(frames).select(*READING_COLUMNS)
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: readings, late readings and readings that replace earlier ones."""
+    from fleetlake.operators.deliveries import late_rows_report as report
+
+    return report(TelemetryRun(spark, data_dir).readings)
+
+
+def resent_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log members delivered again unchanged in a later archive."""
+    from fleetlake.operators.deliveries import resent_members as find
+
+    return find(open_tables(spark, data_dir).sensor_lines)

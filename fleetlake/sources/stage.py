@@ -19,3 +19,16 @@ def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or scratch_path(spark, name)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+
+    A large input already arrives in many splits and is left alone; a small
+    file read as one split would otherwise keep every later per-row step on
+    a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
