@@ -161,16 +161,20 @@ def alarm_context(events: DataFrame, history: DataFrame, lookback_minutes: int =
         "exh_diff",
         F.floor(F.unix_seconds("ts") / bucket_s).alias("_b"),
     )
-    matched = ev.join(readings, ["asset", "_b"]).where(
-        (F.col("reading_ts") <= F.col("ts"))
-        & (F.unix_seconds("ts") - F.unix_seconds("reading_ts") <= F.lit(span))
+    cand = readings.withColumnRenamed("asset", "_ra").withColumnRenamed("_b", "_rb")
+    matched = ev.join(
+        cand,
+        (F.col("asset") == F.col("_ra"))
+        & (F.col("_b") == F.col("_rb"))
+        & (F.col("reading_ts") <= F.col("ts"))
+        & (F.unix_seconds("ts") - F.unix_seconds("reading_ts") <= F.lit(span)),
+        "left",
     )
     best = matched.groupBy(*EVENT_KEY).agg(
         F.max_by(F.struct("reading_ts", "load", "coolant_temp", "oil_press", "exh_diff"), "reading_ts").alias("r")
     )
-    cond = [with_ts[c].eqNullSafe(best[c]) for c in EVENT_KEY]
-    return with_ts.join(best, cond, "left").select(
-        *[with_ts[c] for c in EVENT_KEY],
+    return best.select(
+        *EVENT_KEY,
         F.col("r.reading_ts").alias("reading_ts"),
         F.col("r.load").alias("load"),
         F.col("r.coolant_temp").alias("coolant_temp"),
