@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions.calendar import second_of
 from fleetlake.schema import HISTORY_COLUMNS, LINE_KEY
 
-ORDER_NEWEST_FIRST = [F.col(c).desc() for c in LINE_KEY]
+
+def newest_first() -> list[Column]:
+    """Line-key ordering that puts the most recently delivered line first."""
+    return [F.col(c).desc() for c in LINE_KEY]
 
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     key repeated many times is cut down map-side.
     """
     keyed = readings.withColumn("ts", second_of(F.col("ts")))
-    newest = Window.partitionBy("asset", "ts").orderBy(*ORDER_NEWEST_FIRST)
+    newest = Window.partitionBy("asset", "ts").orderBy(*newest_first())
     return keyed.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
 
