@@ -16,6 +16,58 @@ from fleetlake.sources.stage import stage
 from fleetlake.sources.tables import open_tables
 
 
+# Reference statements for DuckDB over the input tables, registered as views
+# under their table names.  They state the event results directly from the
+# rules, independently of the DataFrame code, and the tests compare the two.
+ACTIVE_UNITS_SQL = """
+SELECT workbook, unit_name,
+       max(coalesce(high_count, 0) + coalesce(medium_count, 0) + coalesce(low_count, 0)) AS total
+FROM alarm_summary
+WHERE unit_name <> 'Totals'
+  AND coalesce(high_count, 0) + coalesce(medium_count, 0) + coalesce(low_count, 0) > 0
+GROUP BY workbook, unit_name
+"""
+
+CLEAN_EVENTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT workbook, unit_name FROM alarm_summary
+  WHERE unit_name <> 'Totals'
+    AND coalesce(high_count, 0) + coalesce(medium_count, 0) + coalesce(low_count, 0) > 0
+),
+listed AS (SELECT DISTINCT value FROM invalid_values WHERE list_name = 'alarm' AND value IS NOT NULL),
+rows AS (SELECT DISTINCT * EXCLUDE (batch_no) FROM alarm_rows)
+SELECT r.workbook, r.sheet, r.row_no, right(r.sheet, 8) AS asset, r.sample_time,
+       CASE WHEN r.type IN (SELECT value FROM listed) THEN NULL ELSE r.type END AS type,
+       CASE WHEN r.source IN (SELECT value FROM listed) THEN NULL ELSE r.source END AS source,
+       r.code,
+       CASE WHEN r.severity IN (SELECT value FROM listed) THEN NULL ELSE r.severity END AS severity,
+       CASE WHEN r.description IN (SELECT value FROM listed) THEN NULL ELSE r.description END AS description
+FROM rows r
+WHERE EXISTS (SELECT 1 FROM active a WHERE a.workbook = r.workbook AND a.unit_name = r.sheet)
+  AND right(r.sheet, 8) IN (SELECT serial FROM asset_registry WHERE serial IS NOT NULL)
+  AND r.code IS NOT NULL
+  AND r.code NOT IN (SELECT value FROM listed)
+"""
+
+DEDUP_EVENTS_SQL = f"""
+SELECT asset, date_trunc('second', sample_time) AS ts, code, description, severity, source, type,
+       count(*) AS n_copies, min(workbook) AS first_workbook
+FROM ({CLEAN_EVENTS_SQL}) clean
+GROUP BY ALL
+"""
+
+EVENTS_REFRESH_SQL = f"""
+SELECT DISTINCT asset, date_trunc('second', sample_time) AS ts, code, description, severity, source, type
+FROM ({CLEAN_EVENTS_SQL}) clean
+"""
+
+ALARM_COUNTS_BY_MONTH_SQL = f"""
+SELECT asset, CAST(date_trunc('month', ts) AS DATE) AS month, severity, count(*) AS n
+FROM ({EVENTS_REFRESH_SQL}) ev
+GROUP BY ALL
+"""
+
+
 def _clean(tables, summary: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     return E.clean_events(
         summary if summary is not None else tables.alarm_summary,

@@ -18,6 +18,31 @@ from fleetlake.sources.tables import open_tables
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
 
 
+# Reference statements for DuckDB over the input tables, registered as views
+# under their table names; the tests compare the dimension jobs with them.
+SCAN_DIMENSIONS_SQL = """
+SELECT serial, model, row_no, n_rows
+FROM (
+  SELECT serial, model, row_no, count(*) OVER (PARTITION BY serial) AS n_rows,
+         row_number() OVER (PARTITION BY serial ORDER BY row_no) AS pick
+  FROM asset_registry
+)
+WHERE pick = 1
+"""
+
+PLAN_CYCLE_LENGTH_SQL = """
+WITH first_rows AS (
+  SELECT model, target_smh, target_fuel,
+         row_number() OVER (PARTITION BY model, service_name ORDER BY plan_row) AS pick
+  FROM service_plan
+)
+SELECT model, max(target_smh) AS cycle_smh, max(target_fuel) AS cycle_fuel
+FROM first_rows
+WHERE pick = 1
+GROUP BY model
+"""
+
+
 def _as_date(value) -> dt.date:
     if value is None:
         return DEFAULT_AS_OF
