@@ -64,11 +64,13 @@ class LogIngest:
 
     @cached_property
     def registered(self) -> DataFrame:
-        return H.registered_assets_only(self.fed, self.tables.asset_registry)
+        """Registered engines per member, staged: layouts and reports both read it."""
+        return stage(H.registered_assets_only(self.fed, self.tables.asset_registry), "registered-shares")
 
     @cached_property
     def first_positions(self) -> DataFrame:
-        return H.header_first_positions(self.shares)
+        """First position of each header text per share, staged: three operators read it."""
+        return stage(H.header_first_positions(self.shares), "first-positions")
 
     @cached_property
     def overrides(self) -> DataFrame:
@@ -76,7 +78,11 @@ class LogIngest:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return H.resolve_header_aliases(self.first_positions, self.tables.header_aliases, self.tables.header_overrides)
+        """Chosen header per (share, canonical signal), staged: layouts, profiles and reports read it."""
+        return stage(
+            H.resolve_header_aliases(self.first_positions, self.tables.header_aliases, self.tables.header_overrides),
+            "resolved-headers",
+        )
 
     @cached_property
     def kept_extras(self) -> DataFrame:
