@@ -13,6 +13,7 @@ from fleetlake.operators import history as HI
 from fleetlake.operators import readings as R
 from fleetlake.operators.ingest import LogIngest
 from fleetlake.operators import unions as U
+from fleetlake.operators.rules import rule_values
 from fleetlake.schema import HISTORY_COLUMNS, READING_COLUMNS, SIGNALS
 from fleetlake.session import scratch_path
 from fleetlake.sources.stage import stage
@@ -253,26 +254,26 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings typed archive by archive, appended by column name.
 
     Each archive's readings carry only the signals its members resolve;
-    archives sharing a column set are read together, and the union pads
-    the rest with nulls.
+    archives sharing a column set are read together (a semi-join against
+    the staged archive-to-set table, so no archive list passes through the
+    driver), and the union pads the rest with nulls.  Only the distinct
+    column sets are brought to the driver, behind the rule-sheet size check.
     """
     run = TelemetryRun(spark, data_dir)
-    found = (
+    archive_sets = stage(
         run.ingest.resolved.where(F.col("canonical") != "ts")
         .groupBy("archive")
-        .agg(F.sort_array(F.collect_set("canonical")).alias("signals"))
-        .groupBy("signals")
-        .agg(F.collect_list("archive").alias("archives"))
-        .collect()
+        .agg(F.sort_array(F.collect_set("canonical")).alias("signals")),
+        "archive-signal-sets",
     )
     readings = run.readings
     frames = []
-    for row in found:
-        present = [c for c in SIGNALS if c in set(row["signals"])]
-        part = readings.where(F.col("archive").isin(row["archives"]))
+    for signals in rule_values(archive_sets, "signals"):
+        present = [c for c in SIGNALS if c in set(signals)]
+        members = archive_sets.where(F.col("signals") == F.array(*[F.lit(c) for c in signals])).select("archive")
+        part = readings.join(members, "archive", "left_semi")
         frames.append(part.select("batch_no", "archive", "member", "line_no", "asset", "ts", *present, "extras"))
-    resolved_archives = [a for row in found for a in row["archives"]]
-    rest = readings.where(~F.col("archive").isin(resolved_archives)) if resolved_archives else readings
+    rest = readings.join(archive_sets.select("archive"), "archive", "left_anti")
     frames.append(rest.select("batch_no", "archive", "member", "line_no", "asset", "ts", "extras"))
     return U.union_by_name(frames).select(*READING_COLUMNS)
 
