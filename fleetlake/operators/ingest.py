@@ -16,7 +16,7 @@ from fleetlake.functions.calendar import second_of
 from fleetlake.operators import headers as H
 from fleetlake.operators import readings as R
 from fleetlake.operators.rules import Sentinels, rule_values
-from fleetlake.sources.stage import stage
+from fleetlake.sources.stage import keep, stage
 
 
 class LogIngest:
@@ -64,13 +64,13 @@ class LogIngest:
 
     @cached_property
     def registered(self) -> DataFrame:
-        """Registered engines per member, staged: layouts and reports both read it."""
-        return stage(H.registered_assets_only(self.fed, self.tables.asset_registry), "registered-shares")
+        """Registered engines per member, kept: layouts and reports both read it."""
+        return keep(H.registered_assets_only(self.fed, self.tables.asset_registry))
 
     @cached_property
     def first_positions(self) -> DataFrame:
-        """First position of each header text per share, staged: three operators read it."""
-        return stage(H.header_first_positions(self.shares), "first-positions")
+        """First position of each header text per share, kept: three operators read it."""
+        return keep(H.header_first_positions(self.shares))
 
     @cached_property
     def overrides(self) -> DataFrame:
@@ -78,10 +78,9 @@ class LogIngest:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Chosen header per (share, canonical signal), staged: layouts, profiles and reports read it."""
-        return stage(
-            H.resolve_header_aliases(self.first_positions, self.tables.header_aliases, self.tables.header_overrides),
-            "resolved-headers",
+        """Chosen header per (share, canonical signal), kept: layouts, profiles and reports read it."""
+        return keep(
+            H.resolve_header_aliases(self.first_positions, self.tables.header_aliases, self.tables.header_overrides)
         )
 
     @cached_property

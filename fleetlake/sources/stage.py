@@ -8,6 +8,7 @@ Staged tables live below the session's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from fleetlake.session import scratch_path
@@ -21,6 +22,17 @@ def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small intermediate that several operators read, without a write.
+
+    Meant for tables derived from staged ones whose size follows the number
+    of files and headers, not of data lines: reuse saves recomputing their
+    joins, and a lost block is recomputed from the short lineage back to the
+    staged table.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
 
