@@ -36,12 +36,26 @@ def asset_from_unit_name(alarm_rows: DataFrame) -> DataFrame:
     return alarm_rows.select("workbook", "sheet").distinct().withColumn("asset", serial_from_unit_name(F.col("sheet")))
 
 
-def clean_events(alarm_summary: DataFrame, alarm_rows: DataFrame, asset_registry: DataFrame, sentinels: Sentinels) -> DataFrame:
-    """Alarm rows of active, registered units, listed alarms dropped and listed cells blanked."""
+def clean_events(
+    alarm_summary: DataFrame,
+    alarm_rows: DataFrame,
+    asset_registry: DataFrame,
+    sentinels: Sentinels,
+    one_per_row: bool = True,
+) -> DataFrame:
+    """Alarm rows of active, registered units, listed alarms dropped and listed cells blanked.
+
+    Copies of a sheet row (same workbook, sheet and row_no) collapse to one
+    row.  Callers that only need distinct events pass ``one_per_row=False``:
+    copies are identical, so the final distinct removes them in its
+    map-side partial aggregation and the full shuffle of the alarm rows
+    by row key is saved.
+    """
     active = active_event_units(alarm_summary).select("workbook", F.col("unit_name").alias("sheet"))
     registered = asset_registry.select(F.col("serial").alias("asset")).distinct()
+    source = alarm_rows.dropDuplicates(["workbook", "sheet", "row_no"]) if one_per_row else alarm_rows
     rows = (
-        alarm_rows.dropDuplicates(["workbook", "sheet", "row_no"])
+        source
         .join(active, ["workbook", "sheet"], "left_semi")
         .withColumn("asset", serial_from_unit_name(F.col("sheet")))
         .join(registered, "asset", "left_semi")

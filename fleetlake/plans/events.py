@@ -68,18 +68,21 @@ GROUP BY ALL
 """
 
 
-def _clean(tables, summary: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+def _clean(
+    tables, summary: DataFrame | None = None, rows: DataFrame | None = None, one_per_row: bool = True
+) -> DataFrame:
     return E.clean_events(
         summary if summary is not None else tables.alarm_summary,
         rows if rows is not None else tables.alarm_rows,
         tables.asset_registry,
         Sentinels(tables.invalid_values, "alarm"),
+        one_per_row,
     )
 
 
 def build_events(tables, summary: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """The events table over the given workbook rows (default: all of them)."""
-    return E.distinct_events(_clean(tables, summary, rows))
+    return E.distinct_events(_clean(tables, summary, rows, one_per_row=False))
 
 
 def events_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
