@@ -19,6 +19,7 @@ from fleetlake.llm.languages import identify_languages, train_languages
 from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.mixing import mix_sources
 from fleetlake.llm.near_duplicates import near_duplicates
+from fleetlake.llm.repeats import remove_repeats
 from fleetlake.llm.secrets import STRONG, find_secrets
 from fleetlake.llm.token_counts import count_tokens
 
@@ -81,6 +82,13 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of every document is left once repeated passages of 200 bytes and more are gone."""
+    found = remove_repeats(read_table(spark, data_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places of secrets in every document."""
     found = find_secrets(read_table(spark, data_dir).select("doc_id", "text")).select("doc_id", "secrets")
