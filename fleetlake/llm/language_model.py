@@ -33,6 +33,9 @@ DISCOUNT = 0.5
 # Added to every word's count, seen or not.
 PSEUDO_COUNT = 0.5
 
+# Neighbouring rows whose scores are put together in one task.
+BLOCK_ROWS = 1024
+
 _BITS = 20
 _END = np.uint64(0xA5A5F00D12345677)
 _COUNTS = "part int, keys binary, counts binary"
@@ -287,18 +290,37 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text", order:
             count = np.where(known[at] == keys, count[at], 0)
         else:
             count = np.zeros(len(keys), np.int64)
-        order = np.argsort(row, kind="stable")
-        row, count = row[order], count[order]
-        new = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1]))) if len(row) else np.zeros(0, np.int64)
-        n_known, total = ((np.add.reduceat(x, new) if len(new) else x) for x in ((count > 0).astype(np.int64), log_share(count)))
-        none = pa.nulls(len(new), pa.int64())
-        rare = pa.table([pa.array(row[new]), none, none, pa.array(n_known), pa.array(total), pa.array(total)], schema=kind)
+        share = log_share(count)
+        # One packed row goes back to each block of rows, whatever the number of its words.
         docs = [doc for own in asked["docs"].to_pylist() for doc in own or ()]
-        return pa.concat_tables([rare, pa.Table.from_pylist(docs, kind)]) if docs else rare
+        own = {doc["row"] // BLOCK_ROWS: [] for doc in docs}
+        for doc in docs:
+            own[doc["row"] // BLOCK_ROWS].append(doc)
+        order = np.argsort(row, kind="stable")
+        blocks, at = np.unique(row[order] // BLOCK_ROWS, return_index=True)
+        sums = {}
+        for block, rows in zip(blocks.tolist(), np.split(order, at[1:])):
+            to = row[rows] % BLOCK_ROWS
+            sums[block] = [np.bincount(to, x[rows], BLOCK_ROWS).tobytes() for x in (count > 0, share)]
+        blocks = sorted(own.keys() | sums.keys())
+        known, share = zip(*(sums.get(block, (None, None)) for block in blocks)) if blocks else ((), ())
+        return pa.table([pa.array(blocks, pa.int64()), pa.array(known, pa.binary()), pa.array(share, pa.binary()),
+                         pa.array([own.get(block) for block in blocks], pa.list_(pa.struct(kind)))], ["block", "known", "share", "docs"])
+
+    def add_up_rows(table: pa.Table) -> pa.Table:
+        """Join a block's documents with the sums of their rare words."""
+        known, share = (sum(np.frombuffer(x) for x in table[name].to_pylist() if x) + np.zeros(BLOCK_ROWS) for name in ("known", "share"))
+        docs = [doc for own in table["docs"].to_pylist() for doc in own or ()]
+        for doc in docs:
+            at = doc["row"] % BLOCK_ROWS
+            doc["n_known"] += int(known[at])
+            doc["base"] += share[at]
+            doc["score"] += share[at]
+        return pa.Table.from_pylist(docs, kind)
 
     asked = rows.mapInArrow(read, f"part int, keys binary, counts binary, docs array<{StructType.fromDDL(fields).simpleString()}>")
-    partial = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(join, fields)
-    return partial.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"),
-    ).drop("row")
+    packed = f"block bigint, known binary, share binary, docs array<{StructType.fromDDL(fields).simpleString()}>"
+    partial = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(join, packed)
+    return partial.groupBy("block").applyInArrow(add_up_rows, fields).select(
+        "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score",
+    )
