@@ -22,23 +22,23 @@ TIMESTAMP_LAYOUTS = (
 # text its layout can parse (and more), so a failed parse attempt - which
 # is costly - only happens for texts of the right shape.
 _LAYOUT_SHAPES = (
-    r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
-    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
-    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+ [AaPp][Mm]$",
-    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+:[0-9]+$",
-    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+:[0-9]+ [AaPp][Mm]$",
-    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+$",
-    r"^[0-9]+/[0-9]+/[0-9]+ [0-9]+:[0-9]+$",
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4} [0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]\z",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]\z",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4} [0-9]{1,2}:[0-9]{1,2}\z",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2,4} [0-9]{1,2}:[0-9]{1,2}\z",
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent.  Words such as NaN or Infinity, type
 # suffixes (1d, 1F) and decimal commas are not numbers.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The engine serial: eight ASCII letters or digits right before a final
 # ``.csv`` of the member name (extension in any case).
-SERIAL_PATTERN = r"([A-Za-z0-9]{8})\.(?i:csv)$"
+SERIAL_PATTERN = r"([A-Za-z0-9]{8})\.(?i:csv)\z"
 
 
 def parse_sample_time(raw: Column) -> Column:

@@ -34,15 +34,12 @@ def asset_from_filename(sensor_lines: DataFrame) -> DataFrame:
 def log_members(sensor_lines: DataFrame) -> DataFrame:
     """One row per (archive, member): its header cells and data-line count.
 
-    One aggregate pass over the raw lines; the result is tiny next to them
-    and every header operator works from it.
+    Lines are counted from their keys alone, and cells are read only of the
+    header lines, so no raw line is sorted or shuffled.
     """
-    return sensor_lines.groupBy(*MEMBER).agg(
-        F.count(F.when(F.col("line_no") > 0, True)).alias("n_lines"),
-        F.min_by(F.when(F.col("line_no") == 0, F.col("cells")), F.when(F.col("line_no") == 0, F.lit(0))).alias(
-            "header_cells"
-        ),
-    )
+    counts = sensor_lines.groupBy(*MEMBER).agg(F.count(F.when(F.col("line_no") > 0, True)).alias("n_lines"))
+    headers = sensor_lines.where(F.col("line_no") == 0).groupBy(*MEMBER).agg(F.first("cells").alias("header_cells"))
+    return counts.join(headers, MEMBER, "left")
 
 
 def member_headers(members: DataFrame) -> DataFrame:

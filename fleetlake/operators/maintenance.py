@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # (356-day years times 50, as the maintenance sheets have always used).
 CLAMP_DAYS = 356 * 50
 
-# A forecast further out than this many days cannot be a calendar date.
-MAX_FORECAST_DAYS = 2_000_000
+# The calendar that a date column holds; a forecast beyond it has no date.
+FIRST_DATE, LAST_DATE = "0001-01-01", "9999-12-31"
 
 
 def registry_dimension(asset_registry: DataFrame) -> DataFrame:
@@ -167,7 +167,8 @@ def due_dates(
         ok = T.isNotNull() & (T != 0) & F.col(rate).isNotNull() & (F.col(rate) != 0)
         left = F.when(ok, left)
         days = left / F.col(rate)
-        in_range = F.abs(days) < F.lit(MAX_FORECAST_DAYS)
+        day = F.to_date(F.col("last_ts"))
+        in_range = days.between(F.datediff(F.lit(FIRST_DATE).cast("date"), day), F.datediff(F.lit(LAST_DATE).cast("date"), day))
         if fractional_days:
             due = F.to_date(F.col("last_ts") + F.make_dt_interval(secs=F.when(in_range, days * F.lit(86400.0))))
         else:

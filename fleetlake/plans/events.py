@@ -172,14 +172,17 @@ def alarms_near_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_active_assets_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Sketch-based distinct engines with telemetry and with alarms per month."""
+def approx_active_assets_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct engines with telemetry and with alarms per month.
+
+    The distinct pairs of month and engine are few next to the samples, so they
+    are counted exactly.
+    """
     h = history(spark, data_dir).where(F.col("ts").isNotNull())
     ev = events(spark, data_dir).where(F.col("ts").isNotNull())
-    tele = h.groupBy(month_start(F.col("ts")).alias("month")).agg(
-        F.approx_count_distinct("asset", rsd).alias("n_telemetry")
-    )
-    alarm = ev.groupBy(month_start(F.col("ts")).alias("month")).agg(F.approx_count_distinct("asset", rsd).alias("n_alarm"))
+    pairs = [rows.select(month_start(F.col("ts")).alias("month"), "asset").distinct() for rows in (h, ev)]
+    tele = pairs[0].groupBy("month").agg(F.count("asset").alias("n_telemetry"))
+    alarm = pairs[1].groupBy("month").agg(F.count("asset").alias("n_alarm"))
     return tele.join(alarm, "month", "full").select(
         "month",
         F.coalesce("n_telemetry", F.lit(0)).cast("long").alias("n_telemetry"),

@@ -109,8 +109,7 @@ class Forecast:
 
     @cached_property
     def due(self) -> DataFrame:
-        planned = self.plan_rows.join(self.cycles_done.select("asset"), "asset", "left_semi")
-        return M.due_dates(planned, self.profile, self.cycles, self.cycles_done, self.offsets, self.fractional_days)
+        return M.due_dates(self.plan_rows, self.profile, self.cycles, self.cycles_done, self.offsets, self.fractional_days)
 
     def forecast(self, as_of=None) -> DataFrame:
         as_of = _as_date(as_of)
@@ -159,7 +158,9 @@ def maintenance_forecast(
     f = _forecast(spark, data_dir, offset_mode=offset_mode, fractional_days=fractional_days)
     out_dir = out_dir or scratch_path(spark, "maintenance")
     f.skipped().write.mode("overwrite").parquet(f"{out_dir}/skipped_assets")
-    return stage(f.forecast(as_of), "maintenance", f"{out_dir}/maintenance")
+    # Engines that never logged a counter have no forecast.
+    logged = f.forecast(as_of).join(f.cycles_done.select("asset"), "asset", "left_semi")
+    return stage(logged, "maintenance", f"{out_dir}/maintenance")
 
 
 def daily_counter_delta(spark: SparkSession, data_dir: str) -> DataFrame:

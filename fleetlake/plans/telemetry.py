@@ -20,11 +20,19 @@ from fleetlake.sources.stage import stage
 from fleetlake.sources.tables import open_tables
 
 
+# Tasks, and so files, that a month of the whole fleet is written by.
+MONTH_TASKS = 16
+
+
 def write_history(history: DataFrame, path: str) -> DataFrame:
-    """Write a history partitioned by month and return it read back."""
+    """Write a history partitioned by month and return it read back.
+
+    Each month is spread over several tasks by engine and day.
+    """
+    bucket = F.pmod(F.xxhash64("asset", F.to_date("ts")), F.lit(MONTH_TASKS))
     (
         history.withColumn("month", month_start(F.col("ts")))
-        .repartition("month")
+        .repartition("month", bucket)
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)

@@ -138,17 +138,18 @@ def data_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_slice(spark: SparkSession, data_dir: str, assets=None, from_ts=None, to_ts=None) -> DataFrame:
     """History rows of the chosen engines in [from_ts, to_ts).
 
-    Defaults take every engine of the registry and the whole delivery
-    period, so the slice covers the full history.  The asset filter is a
-    semi-join with the chosen set, pushed below the scan's month partitions
-    when a time range is given.
+    Without ``assets`` it takes every engine of the registry, and a bound
+    that is not given does not apply.  The asset filter is a semi-join with
+    the chosen set.
     """
     h = history(spark, data_dir)
-    from_ts = from_ts or "2000-01-01 00:00:00"
-    to_ts = to_ts or "2100-01-01 00:00:00"
     if assets is None:
         chosen = TelemetryRun(spark, data_dir).tables.asset_registry.select(F.col("serial").alias("asset")).distinct()
     else:
         chosen = spark.createDataFrame([(a,) for a in assets], "asset string")
-    rows = h.where((F.col("ts") >= F.lit(from_ts).cast("timestamp")) & (F.col("ts") < F.lit(to_ts).cast("timestamp")))
-    return rows.join(chosen, "asset", "left_semi")
+    h = h.where(F.col("ts").isNotNull())
+    if from_ts is not None:
+        h = h.where(F.col("ts") >= F.lit(from_ts).cast("timestamp"))
+    if to_ts is not None:
+        h = h.where(F.col("ts") < F.lit(to_ts).cast("timestamp"))
+    return h.join(chosen, "asset", "left_semi")

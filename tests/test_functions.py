@@ -59,3 +59,10 @@ def test_load_band_labels(spark):
     df = spark.createDataFrame([(0.0,), (9.99,), (10.0,), (55.0,), (100.0,), (-5.0,), (None,)], "load double")
     got = [r[0] for r in df.select(band_label(F.col("load"))).collect()]
     assert got == ["0.0-10.0", "0.0-10.0", "10.0-20.0", "50.0-60.0", "100.0-110.0", "-10.0-0.0", None]
+
+
+def test_cells_with_extra_digits_or_line_breaks_do_not_parse(spark):
+    rows = spark.createDataFrame([("3/5/24 7:004", "12\n"), ("003/5/24 7:04", "1e2"), ("3/5/24 7:04", "12")], "time string, number string")
+    found = rows.select(parse_sample_time(F.col("time")).isNotNull().alias("t"), numeric_value(F.concat(F.col("number"), F.lit(""))).alias("n")).collect()
+    assert [row.t for row in found] == [False, False, True]
+    assert found[1].n == 100 and found[2].n == 12
