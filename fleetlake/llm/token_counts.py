@@ -22,7 +22,7 @@ from fleetlake.llm.texts import annotate
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 128
 # Distinct pieces that a task remembers before it starts again.
-MEMORY_PIECES = 500_000
+MEMORY_PIECES = 1_500_000
 
 # The space of a word belongs to the token that follows it, so a space before a
 # visible character starts a token, whatever precedes it.
