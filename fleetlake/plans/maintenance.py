@@ -123,6 +123,10 @@ class Forecast:
             "fuel_by_day",
         )
 
+    def logged_forecast(self, as_of=None) -> DataFrame:
+        """The forecast without engines that never logged a counter."""
+        return self.forecast(as_of).join(self.cycles_done.select("asset"), "asset", "left_semi")
+
     def skipped(self) -> DataFrame:
         """Registered engines left out of the forecast: without data or without a plan."""
         hist_assets = self.profile.select("asset")
@@ -158,9 +162,7 @@ def maintenance_forecast(
     f = _forecast(spark, data_dir, offset_mode=offset_mode, fractional_days=fractional_days)
     out_dir = out_dir or scratch_path(spark, "maintenance")
     f.skipped().write.mode("overwrite").parquet(f"{out_dir}/skipped_assets")
-    # Engines that never logged a counter have no forecast.
-    logged = f.forecast(as_of).join(f.cycles_done.select("asset"), "asset", "left_semi")
-    return stage(logged, "maintenance", f"{out_dir}/maintenance")
+    return stage(f.logged_forecast(as_of), "maintenance", f"{out_dir}/maintenance")
 
 
 def daily_counter_delta(spark: SparkSession, data_dir: str) -> DataFrame:
