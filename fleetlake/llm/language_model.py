@@ -1,14 +1,16 @@
 """Scoring texts with a backoff language model held as a weighted automaton.
 
-A state of the automaton is the run of frequent words just read.  An arc for
-the next word carries its smoothed log-probability.  Where a state has no such
-arc, its failure arc leads to the state one word shorter and adds that state's
-backoff weight.  At the root every word has its own log-probability.
-
-The counts of all words stay a distributed table.  Only states and arcs above
-a fixed share of all tokens travel to the tasks, so their number is bounded
-whatever the size of the corpus.  Arcs of rarer words are summed up where
-their counts lie.
+A state of the automaton is the run of words just read.  An arc for the next
+word carries its smoothed log-probability.  Where a state has no such arc, its
+failure arc leads to the state one word shorter and adds that state's backoff
+weight.  At the root every word has its own log-probability.
+
+Each arc is stored as what it adds to the path along the failure arcs.  A text's
+score is then a sum over all its runs of words, with one weight for each run,
+and 0 for a run without an arc.  So runs are looked up one by one, in a table
+dealt out by hash that holds the arcs of the whole corpus.  Only the most
+frequent runs travel to the tasks, so that no part of the table is asked for
+one run over and over.
 """
 
 from __future__ import annotations
@@ -21,24 +23,29 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlake.llm.texts import VISIBLE, RunHasher, find_words, share, slices, text_bytes
+from fleetlake.llm.texts import VISIBLE, RunHasher, find_words, mix, share, slices, text_bytes
 from fleetlake.sources.stage import stage
 
 ORDER = 3
-# Shares of all training tokens from which a word's arc at the root, a word in a
-# state, and an arc of a longer state travel to the tasks.  Each list is at most
-# one over its share long.
-WORD_SHARE, STATE_WORD_SHARE, ARC_SHARE = 1e-6, 1e-5, 1e-6
+# How often a run of several words must occur in training to have an arc.
+MIN_COUNT = 2
+# Share of all training tokens from which a run's weight travels to the tasks.
+# For each length, at most one over this share do.
+FREQUENT_SHARE = 1e-6
 DISCOUNT = 0.5
 # Added to every word's count, seen or not.
 PSEUDO_COUNT = 0.5
 
 # Neighbouring rows whose scores are put together in one task.
 BLOCK_ROWS = 1024
+# Runs that a task holds before it adds up equal ones.
+HELD_RUNS = 9_000_000
 
-_BITS = 20
 _END = np.uint64(0xA5A5F00D12345677)
-_COUNTS = "part int, keys binary, counts binary"
+_STATE = np.uint64(0xC2B2AE3D27D4EB4F)
+_RUNS = "length int, part int, states binary, words binary, counts binary"
+_COUNTS = "length int, key bigint, state bigint, shorter bigint, n bigint"
+_WEIGHTS = "part int, keys binary, counts binary, words binary, weights binary"
 
 
 def read_tokens(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -48,187 +55,164 @@ def read_tokens(texts: pa.Array, hasher: RunHasher) -> tuple[np.ndarray, np.ndar
     return np.insert(hasher.words(data, starts, ends), first[1:], _END), first + np.arange(len(first))
 
 
-def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    if not len(keys):
-        return keys, counts
+def run_keys(length: int, states: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of runs from those of the runs without their last and without their first word."""
+    return mix(states * _STATE + shorter) if length > 1 else shorter
+
+
+def find_runs(tokens: np.ndarray, first: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length up to ``order``: where runs within a text end, and the two keys that make up theirs."""
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    states, shorter = np.zeros(len(tokens), np.uint64), tokens
+    for length in range(1, order + 1):
+        at = np.flatnonzero(place >= length - 1)
+        yield at, states[at], shorter[at]
+        key = run_keys(length, states, shorter)
+        states, shorter = np.roll(key, 1), key
+
+
+def cut(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part of sorted keys starts, and where the last one ends."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+
+
+def add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Positions of distinct keys in order, and for each of them the sums of its values."""
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[new], np.add.reduceat(counts, new)
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    return order[new], *(np.add.reduceat(x[order], new) if len(new) else x for x in values)
 
 
-def _count(docs: DataFrame, column: str, parts: int, make) -> DataFrame:
-    """Count keys over all texts: ``make()`` gives a function from texts to an array of keys."""
+def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows of a column of packed arrays."""
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, held, size = make(), [], 0
 
-        def sums():
-            return add_up(np.concatenate([k for k, _ in held]), np.concatenate([c for _, c in held]))
+def count_runs(texts: DataFrame, column: str, order: int, parts: int) -> DataFrame:
+    """Count all words, and all longer runs up to ``order`` that occur ``MIN_COUNT`` times.
 
+    Returns ``length``, ``key``, ``state`` and ``shorter`` (the keys of the run
+    without its last and without its first word) and ``n``.
+    """
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = RunHasher(), [[] for _ in range(order)], 0
         for batch in batches:
             for part in slices(batch, column):
-                keys = read(part.column(column))
-                held.append(add_up(keys, np.ones(len(keys), np.int64)))
-                size += len(held[-1][0])
-                if size > 4_000_000:
-                    held = [sums()]
-                    size = len(held[0][0])
-                    if size > 2_000_000:
-                        yield deal(*held[0])
-                        held, size = [], 0
-        if held:
-            yield deal(*sums())
-
-    def deal(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        to = (keys % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(to, kind="stable")
-        cuts = np.searchsorted(to[order], np.arange(parts + 1))
-        own = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-        return pa.RecordBatch.from_arrays([
-            pa.array(range(parts), pa.int32()), pa.array([keys[i].tobytes() for i in own], pa.binary()),
-            pa.array([counts[i].astype(np.uint32).tobytes() for i in own], pa.binary()),
-        ], ["part", "keys", "counts"])
-
-    def merge(table: pa.Table) -> pa.Table:
-        keys, counts = add_up(*unpack(table))
-        return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
-
-    return docs.select(column).mapInArrow(run, _COUNTS).groupBy("part").applyInArrow(merge, _COUNTS)
-
-
-def unpack(table: pa.Table, kind=np.uint32) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of all rows of a table of counts."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    return keys, np.frombuffer(b"".join(table["counts"].to_pylist()), kind).astype(np.int64)
-
-
-class Automaton:
-    """States and arcs of frequent words.  Words are numbered from the most frequent on."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, kinds: int) -> None:
-        order = np.lexsort((words, -counts))
-        self.counts, self.tokens, self.kinds = counts[order], tokens, kinds
-        self.state_words = int((self.counts >= max(tokens * STATE_WORD_SHARE, 1)).sum())
-        by_key = np.argsort(words[order])
-        self.keys, self.number = words[order][by_key], by_key.astype(np.int64)
-        self.root = self.log_share(self.counts)
-        # For each state length: sorted arcs with log-probabilities, sorted states with backoff weights.
-        self.arcs: list[tuple[np.ndarray, ...]] = []
-
-    def log_share(self, counts: np.ndarray) -> np.ndarray:
-        """The log10 probability at the root of words with these counts."""
-        return np.log10((counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.kinds + 1)))
-
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """The number of each token, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
-        return np.where(self.keys[at] == tokens, self.number[at], -1)
-
-    def runs(self, words: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
-        """A key for the run of ``length`` state words that ends at each token, or 0 without one."""
-        start = np.repeat(first[:-1], np.diff(first))
-        usable = (words >= 0) & (words < self.state_words)
-        key, whole = np.zeros(len(words), np.int64), np.arange(len(words)) - start >= length - 1
-        for back in range(length - 1, -1, -1):
-            key = key << _BITS | np.roll(words, back) + 1
-            whole &= np.roll(usable, back)
-        return np.where(whole, key, 0)
-
-    def add_arcs(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the arcs of states one word longer than the last ones, and the states' backoff weights."""
-        keep = counts >= max(self.tokens * ARC_SHARE, 2)
-        keys, counts = keys[keep].astype(np.int64), counts[keep]
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        state, word = keys >> _BITS, (keys & ((1 << _BITS) - 1)) - 1
-        if self.arcs:
-            before, _, _, _, seen = self.arcs[-1]
-            total = seen[np.searchsorted(before, state)]
-        else:
-            total = self.counts[state - 1]
-        kept = (counts - DISCOUNT) / total
-        # The shorter state forgets the oldest word.
-        shorter = state & ((1 << _BITS * len(self.arcs)) - 1)
-        lower = 10 ** self.walk(shorter, word, len(self.arcs))
-        states, new = np.unique(state, return_index=True)
-        left, free = (1 - np.add.reduceat(x, new) if len(new) else x for x in (kept, lower))
-        self.arcs.append((keys, np.log10(kept), states, np.log10(np.maximum(left, 1e-9) / np.maximum(free, 1e-9)), counts))
-
-    def walk(self, state: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
-        """The log-probability of each word after its state of up to ``length`` words, along failure arcs."""
-        total, open_ = np.zeros(len(word)), np.arange(len(word))
-        for n in range(length, 0, -1):
-            arcs, weight, states, backoff, _ = self.arcs[n - 1]
-            if not len(arcs):
-                continue
-            own = state[open_] & ((1 << _BITS * n) - 1)
-            own = np.where(own >> _BITS * (n - 1) > 0, own, 0)
-            key = np.where((own > 0) & (word[open_] >= 0), own << _BITS | word[open_] + 1, 0)
-            at = np.minimum(np.searchsorted(arcs, key), len(arcs) - 1)
-            hit = arcs[at] == key
-            total[open_[hit]] += weight[at[hit]]
-            open_, own = open_[~hit], own[~hit]
-            at = np.minimum(np.searchsorted(states, own), len(states) - 1)
-            total[open_] += np.where(states[at] == own, backoff[at], 0)
-        known = open_[word[open_] >= 0]
-        total[known] += self.root[word[known]]
-        return total
-
-
-def train(texts: DataFrame, column: str = "text", order: int = ORDER) -> tuple[Automaton, DataFrame]:
-    """Count all words of the texts, and build the automaton of the frequent ones.
-
-    Returns the automaton and the table of all word counts, dealt into parts by hash.
+                for own, (at, states, shorter) in zip(held, find_runs(*read_tokens(part.column(column), hasher), order)):
+                    own.append((states, shorter, np.ones(len(at), np.uint32)))
+                    size += len(at)
+                if size > HELD_RUNS:
+                    held = [[merge(length, own)] for length, own in enumerate(held, 1)]
+                    size = sum(len(own[0][0]) for own in held)
+                    if size > HELD_RUNS // 2:
+                        yield from deal(held)
+                        held, size = [[] for _ in range(order)], 0
+        if size:
+            yield from deal([[merge(length, own)] for length, own in enumerate(held, 1)])
+
+    def merge(length: int, own: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        if not own:
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        states, shorter, counts = map(np.concatenate, zip(*own))
+        at, counts = add_up(run_keys(length, states, shorter), counts)
+        return states[at], shorter[at], counts.astype(np.uint32)
+
+    def deal(held: list[list[tuple[np.ndarray, ...]]]) -> Iterator[pa.RecordBatch]:
+        for length, [(states, shorter, counts)] in enumerate(held, 1):
+            cuts = cut(run_keys(length, states, shorter), parts)
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (states, shorter, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array([length] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *packed], names)
+
+    def total(table: pa.Table) -> pa.Table:
+        length = table["length"][0].as_py()
+        states, shorter = unpack(table["states"], np.uint64), unpack(table["words"], np.uint64)
+        keys = run_keys(length, states, shorter)
+        at, counts = add_up(keys, unpack(table["counts"], np.uint32).astype(np.int64))
+        keep = counts >= (MIN_COUNT if length > 1 else 1)
+        at = at[keep]
+        return pa.table({
+            "length": pa.array(np.full(len(at), length, np.int32)), "key": keys[at].view(np.int64), "state": states[at].view(np.int64),
+            "shorter": shorter[at].view(np.int64), "n": counts[keep],
+        })
+
+    names = StructType.fromDDL(_RUNS).names
+    return texts.select(column).mapInArrow(read, _RUNS).groupBy("length", "part").applyInArrow(total, _COUNTS)
+
+
+class Root:
+    """The words' own probabilities."""
+
+    def __init__(self, tokens: int, kinds: int) -> None:
+        self.tokens, self.all = tokens, tokens + PSEUDO_COUNT * (kinds + 1)
+
+    def log_share(self, counts: np.ndarray | int) -> np.ndarray:
+        """The log10 probability of words with these counts."""
+        return np.log10((counts + PSEUDO_COUNT) / self.all)
+
+    def gain(self, counts: np.ndarray) -> np.ndarray:
+        """What these counts add to the log10 probability of a word never seen."""
+        return self.log_share(counts) - self.log_share(0)
+
+
+def train(texts: DataFrame, column: str = "text", order: int = ORDER) -> tuple[Root, DataFrame]:
+    """Count the runs of words of the texts, and give each its weight.
+
+    Returns the root and the table of all weights, dealt into parts by hash.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def words():
-        hasher = RunHasher()
-        return lambda texts: read_tokens(texts, hasher)[0]
-
-    counts = stage(_count(texts, column, parts, words), "word_counts")
-
-    def top(least: float):
-        def run(batches):
-            for batch in batches:
-                keys, counts = unpack(pa.Table.from_batches([batch]), np.int64)
-                keep = counts >= least
-                yield pa.RecordBatch.from_pydict({
-                    "keys": [keys[keep].tobytes()], "counts": [counts[keep].tobytes()], "tokens": [int(counts.sum())], "kinds": [len(keys)],
-                })
-        return run
-
-    schema = "keys binary, counts binary, tokens bigint, kinds bigint"
-    tokens, kinds = counts.mapInArrow(top(float("inf")), schema).agg(F.sum("tokens"), F.sum("kinds")).first()
-    tokens, kinds = tokens or 0, kinds or 0
-    found = counts.mapInArrow(top(max(tokens * WORD_SHARE, 1)), schema).select("keys", "counts").toArrow()
-    keys, totals = unpack(found, np.int64)
-    model = Automaton(keys, totals, tokens, kinds)
-    for length in range(2, order + 1) if len(keys) else ():
-        shared = share(texts.sparkSession, model)
-
-        def runs(length=length, shared=shared):
-            hasher, model = RunHasher(), shared()
-
-            def read(texts: pa.Array) -> np.ndarray:
-                tokens, first = read_tokens(texts, hasher)
-                words = model.find(tokens)
-                key = model.runs(words, first, length)
-                if length > 2:
-                    # A run is frequent only if the run without its last word is.
-                    known = model.arcs[-1][0]
-                    at = np.minimum(np.searchsorted(known, key >> _BITS), max(len(known) - 1, 0))
-                    key = key[known[at] == key >> _BITS] if len(known) else key[:0]
-                return key[key > 0].astype(np.uint64)
-
-            return read
-
-        least = max(tokens * ARC_SHARE, 2)
-        found = _count(texts, column, parts, runs).mapInArrow(top(least), schema).select("keys", "counts").toArrow()
-        model.add_arcs(*unpack(found, np.int64))
-    return model, counts
+    counts = stage(count_runs(texts, column, order, parts), "run_counts")
+    tokens, kinds = counts.where("length = 1").agg(F.sum("n"), F.count("*")).first()
+    root = Root(tokens or 0, kinds)
+    # A run's chance is that of its last word after the others.
+    lower = counts.where("length = 1").select("key", "n", ((F.col("n") + PSEUDO_COUNT) / F.lit(float(root.all))).alias("chance"))
+    found = [lower.select("key", "n", F.col("n").alias("word"), F.lit(0.0).alias("weight"))]
+    for length in range(2, order + 1):
+        # A run that has an arc consists of shorter runs that have one.
+        arcs = counts.where(F.col("length") == length).select("key", "state", "shorter", "n")
+        arcs = arcs.join(lower.select(F.col("key").alias("shorter"), F.col("chance").alias("less")), "shorter")
+        arcs = arcs.join(lower.select(F.col("key").alias("state"), F.col("n").alias("total")), "state")
+        arcs = stage(arcs.select("key", "state", "n", "less", ((F.col("n") - DISCOUNT) / F.col("total")).alias("chance")), "arcs")
+        left, free = (F.greatest(1 - F.sum(x), F.lit(1e-9)) for x in ("chance", "less"))
+        backoff = stage(arcs.groupBy("state").agg(F.log10(left / free).alias("backoff")), "backoff")
+        weight = F.log10(F.col("chance") / F.col("less")) - F.col("backoff")
+        found.append(arcs.join(backoff, "state").select("key", "n", F.lit(0).alias("word"), weight.alias("weight")))
+        found.append(backoff.select(F.col("state").alias("key"), F.lit(0).alias("n"), F.lit(0).alias("word"), F.col("backoff").alias("weight")))
+        lower = arcs.select("key", "n", "chance")
+
+    def pack(table: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy().view(np.uint64)
+        at, *sums = add_up(keys, *(table[name].to_numpy() for name in ("n", "word", "weight")))
+        return pa.table([table["part"][:1].cast(pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (keys[at], *sums))], names)
+
+    names = StructType.fromDDL(_WEIGHTS).names
+    weights = found[0]
+    for more in found[1:]:
+        weights = weights.union(more)
+    part = F.shiftright(F.shiftrightunsigned("key", 32) * F.lit(parts), 32).cast("int")
+    return root, stage(weights.withColumn("part", part).groupBy("part").applyInArrow(pack, _WEIGHTS), "run_weights")
+
+
+class Weights:
+    """Weights of runs of words, by sorted key."""
+
+    def __init__(self, table: pa.Table, least: float = 0) -> None:
+        keep = unpack(table["counts"], np.int64) >= least
+        self.keys, self.words, self.weights = (
+            unpack(table[name], kind)[keep] for name, kind in (("keys", np.uint64), ("words", np.int64), ("weights", np.float64))
+        )
+        order = np.argsort(self.keys)
+        self.keys, self.words, self.weights = self.keys[order], self.words[order], self.weights[order]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each run is here, its count if it is a single word, and its weight."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[at] == keys
+        return hit, np.where(hit, self.words[at], 0), np.where(hit, self.weights[at], 0.0)
 
 
 def score_texts(docs: DataFrame, training: Column, column: str = "text", order: int = ORDER) -> DataFrame:
@@ -241,56 +225,61 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text", order:
     on their own) and ``score`` (along the automaton).  Null texts count as
     empty; without training rows all tokens are unknown.
     """
-    model, counts = train(docs.where(training).select(column), column, order)
+    root, weights = train(docs.where(training).select(column), column, order)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = share(docs.sparkSession, model)
+    least = max(root.tokens * FREQUENT_SHARE, 1)
+
+    def top(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                own = Weights(row, least)
+                packed = (own.keys, np.full(len(own.keys), least), own.words, own.weights)
+                yield pa.RecordBatch.from_arrays([row["part"].combine_chunks(), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], row.column_names)
+
+    shared = share(docs.sparkSession, Weights(weights.mapInArrow(top, _WEIGHTS).toArrow()))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col(column).alias("text"))
 
     fields = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
     kind = to_arrow_schema(StructType.fromDDL(fields))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Walk the texts; words whose counts lie elsewhere are sent there with the number of their row."""
-        hasher, model = RunHasher(), shared()
+        """Weigh the frequent runs; the others are sent to where their weights lie, with the number of their row."""
+        hasher, frequent = RunHasher(), shared()
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, first = read_tokens(part.column("text"), hasher)
-                row = part.column("row").to_numpy()
-                words = model.find(tokens) if len(model.keys) else np.full(len(tokens), -1)
-                state = np.zeros(len(words), np.int64)
-                for length in range(1, len(model.arcs) + 1):
-                    key = np.roll(model.runs(words, first, length), 1)
-                    state = np.where(key > 0, key, state)
-                state[first[:-1]] = 0
-                known = words >= 0
-                root = np.where(known, model.root[words] if len(model.root) else 0.0, 0.0)
-                sums = [np.add.reduceat(x, first[:-1]).tolist() for x in (known.astype(np.int64), root, model.walk(state, words, len(model.arcs)))]
-                own = zip(row.tolist(), part.column("doc_id").to_pylist(), np.diff(first).tolist(), *sums)
-                own = [dict(zip(kind.names, x)) for x in own]
-                rare = np.flatnonzero(~known)
-                to = (tokens[rare] % np.uint64(parts)).astype(np.int64)
-                rare = rare[np.argsort(to, kind="stable")]
-                cuts = np.searchsorted(np.sort(to), np.arange(parts + 1))
-                from_row = row[np.searchsorted(first, rare, "right") - 1]
-                at = int(row[0]) % parts
+                row, size = part.column("row").to_numpy(), np.diff(first)
+                of = np.repeat(np.arange(len(row), dtype=np.uint32), size)
+                known, base, score = np.zeros(len(row)), size * root.log_share(0), np.zeros(len(row))
+                asked = []
+                for length, (at, states, shorter) in enumerate(find_runs(tokens, first, order), 1):
+                    keys, own = run_keys(length, states, shorter), of[at]
+                    hit, words, weight = frequent.find(keys)
+                    score += np.bincount(own, weight, len(row))
+                    if length == 1:
+                        known += np.bincount(own, words > 0, len(row))
+                        base += np.bincount(own, root.gain(words), len(row))
+                    asked.append((keys[~hit], own[~hit]))
+                keys, own = map(np.concatenate, zip(*asked))
+                by_key = np.argsort(keys)
+                keys, own = keys[by_key], own[by_key]
+                cuts = cut(keys, parts)
+                sums = (known.astype(np.int64), base, base + score)
+                docs = [dict(zip(kind.names, x)) for x in zip(row.tolist(), part.column("doc_id").to_pylist(), size.tolist(), *(x.tolist() for x in sums))]
+                to = int(row[0]) % parts
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(parts), pa.int32()), pa.array([tokens[rare[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([from_row[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([own if i == at else None for i in range(parts)], pa.list_(pa.struct(kind))),
-                ], ["part", "keys", "counts", "docs"])
-
-    log_share = model.log_share
-
-    def join(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        """Sum up per row what the rare words of this part add to its scores."""
-        keys, row = unpack(asked, np.int64)
-        known, count = unpack(counted, np.int64)
-        if len(known):
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            count = np.where(known[at] == keys, count[at], 0)
-        else:
-            count = np.zeros(len(keys), np.int64)
-        share = log_share(count)
+                    pa.array(range(parts), pa.int32()), pa.array([int(row[0])] * parts, pa.int64()),
+                    *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for x in (keys, own)),
+                    pa.array([docs if i == to else None for i in range(parts)], pa.list_(pa.struct(kind))),
+                ], ["part", "first", "keys", "rows", "docs"])
+
+    def join(asked: pa.Table, weighted: pa.Table) -> pa.Table:
+        """Sum up per row what the runs of this part add to its scores."""
+        _, words, weight = Weights(weighted).find(unpack(asked["keys"], np.uint64))
+        rows = [first + np.frombuffer(own, np.uint32).astype(np.int64) for first, own in zip(asked["first"].to_pylist(), asked["rows"].to_pylist())]
+        row = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+        gain = root.gain(words)
         # One packed row goes back to each block of rows, whatever the number of its words.
         docs = [doc for own in asked["docs"].to_pylist() for doc in own or ()]
         own = {doc["row"] // BLOCK_ROWS: [] for doc in docs}
@@ -301,26 +290,26 @@ def score_texts(docs: DataFrame, training: Column, column: str = "text", order:
         sums = {}
         for block, rows in zip(blocks.tolist(), np.split(order, at[1:])):
             to = row[rows] % BLOCK_ROWS
-            sums[block] = [np.bincount(to, x[rows], BLOCK_ROWS).tobytes() for x in (count > 0, share)]
+            sums[block] = [np.bincount(to, x[rows], BLOCK_ROWS).tobytes() for x in (words > 0, gain, weight)]
         blocks = sorted(own.keys() | sums.keys())
-        known, share = zip(*(sums.get(block, (None, None)) for block in blocks)) if blocks else ((), ())
-        return pa.table([pa.array(blocks, pa.int64()), pa.array(known, pa.binary()), pa.array(share, pa.binary()),
-                         pa.array([own.get(block) for block in blocks], pa.list_(pa.struct(kind)))], ["block", "known", "share", "docs"])
+        known, gain, weight = zip(*(sums.get(block, (None,) * 3) for block in blocks)) if blocks else ((),) * 3
+        return pa.table([pa.array(blocks, pa.int64()), *(pa.array(x, pa.binary()) for x in (known, gain, weight)),
+                         pa.array([own.get(block) for block in blocks], pa.list_(pa.struct(kind)))], ["block", "known", "gain", "weight", "docs"])
 
     def add_up_rows(table: pa.Table) -> pa.Table:
-        """Join a block's documents with the sums of their rare words."""
-        known, share = (sum(np.frombuffer(x) for x in table[name].to_pylist() if x) + np.zeros(BLOCK_ROWS) for name in ("known", "share"))
+        """Join a block's documents with the sums of their runs."""
+        known, gain, weight = (sum(np.frombuffer(x) for x in table[name].to_pylist() if x) + np.zeros(BLOCK_ROWS) for name in ("known", "gain", "weight"))
         docs = [doc for own in table["docs"].to_pylist() for doc in own or ()]
         for doc in docs:
             at = doc["row"] % BLOCK_ROWS
             doc["n_known"] += int(known[at])
-            doc["base"] += share[at]
-            doc["score"] += share[at]
+            doc["base"] += gain[at]
+            doc["score"] += gain[at] + weight[at]
         return pa.Table.from_pylist(docs, kind)
 
-    asked = rows.mapInArrow(read, f"part int, keys binary, counts binary, docs array<{StructType.fromDDL(fields).simpleString()}>")
-    packed = f"block bigint, known binary, share binary, docs array<{StructType.fromDDL(fields).simpleString()}>"
-    partial = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(join, packed)
+    packed = f"array<{StructType.fromDDL(fields).simpleString()}>"
+    asked = rows.mapInArrow(read, f"part int, first bigint, keys binary, rows binary, docs {packed}")
+    partial = asked.groupBy("part").cogroup(weights.groupBy("part")).applyInArrow(join, f"block bigint, known binary, gain binary, weight binary, docs {packed}")
     return partial.groupBy("block").applyInArrow(add_up_rows, fields).select(
-        "doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score",
+        "doc_id", "n_tokens", "n_known", F.lit(root.tokens).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score",
     )

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from fleetlake.llm import language_model
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.decontamination import find_leaks, remove_leaks
 from fleetlake.llm.fingerprints import changed_paragraphs, compare_with_next, fingerprint, fingerprint_documents, likeness
@@ -132,6 +133,21 @@ def test_scores_add_up_and_beat_single_words_on_known_text(docs):
     assert found[63].score > found[63].base_score
 
 
+def test_rare_runs_of_words_count_in_a_large_corpus(spark):
+    rows = [(i, "the cat sat on a mat " * 5000) for i in range(12)] + [(i, "quiet amber lantern") for i in range(12, 15)]
+    found = by_id(score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") != 14))
+    assert found[14].n_known == 4 and found[14].score > found[14].base_score + 5
+
+
+def test_scores_do_not_depend_on_which_weights_travel_to_the_tasks(docs, monkeypatch):
+    before = by_id(score_texts(docs, F.col("doc_id") % 4 != 1))
+    monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.01)
+    after = by_id(score_texts(docs, F.col("doc_id") % 4 != 1))
+    assert {i: (row.n_known, pytest.approx(row.base_score), pytest.approx(row.score)) for i, row in before.items()} == {
+        i: (row.n_known, row.base_score, row.score) for i, row in after.items()
+    }
+
+
 def test_languages_are_told_apart_on_texts_not_seen(spark):
     draw, parts = random.Random(3), {"en": ["the", "th", "ing", "ow"], "de": ["ich", "sch", "ung", "ü"], "fr": ["eau", "qu", "é", "oi"]}
     rows = [(i, "".join(draw.choice([*parts[lang], " "]) for _ in range(60)), lang) for i, lang in enumerate(list(parts) * 40)]
