@@ -21,7 +21,7 @@ from fleetlake.llm.decontamination import find_leaks, remove_leaks
 from fleetlake.llm.fingerprints import changed_paragraphs, compare_with_next, fingerprint, fingerprint_documents, likeness
 from fleetlake.llm.language_model import score_texts
 from fleetlake.llm.languages import identify_languages, train_languages
-from fleetlake.llm.licenses import scan_licenses
+from fleetlake.llm.licenses import TEMPLATES, scan_licenses
 from fleetlake.llm.mixing import mix_sources, source_targets
 from fleetlake.llm.near_duplicates import near_duplicates
 from fleetlake.llm.repeats import remove_repeats
@@ -201,6 +201,14 @@ def test_licences_are_placed_and_aligned(spark):
     assert (found[2].n_words, found[2].labels, found[3].labels) == (0, [], [])
 
 
+def test_every_licence_of_a_file_is_labelled(spark):
+    whole = {label: template for label, template, _ in TEMPLATES}
+    rows = [(1, "\n".join(whole.values())), (2, whole["mit"] + "\n" + whole["mpl"]), (3, whole["isc"])]
+    found = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert found[1].labels == sorted(whole) and found[2].labels == ["mit", "mpl"]
+    assert found[3].labels == ["isc"] and found[3].score == pytest.approx(1)
+
+
 def test_fingerprints_tell_equality_and_locate_edits():
     text = "First line. It goes on.\nSecond line here.\n\nThird line, the last."
     edited = text.replace("Second", "Other")
