@@ -18,6 +18,22 @@ from fleetlake.llm.secrets import find_secrets, redact_secrets
 from fleetlake.sources.stage import stage
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """Leave the text and put all other columns into ``document``, where no operator's columns clash with them."""
+    return docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns if name.lower() != "text")).alias("document"))
+
+
+def unpack(packed: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The columns of documents that ``pack`` has put away, and ``more`` of the packed table."""
+    own = (F.col("text") if name.lower() == "text" else F.col("document").getField(name) for name in columns)
+    return packed.select(*(column.alias(name) for column, name in zip(own, columns)), *more)
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Write packed documents with ``row``, a number that no other row has, whatever their doc_id."""
+    return stage(pack(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, null ones included, and those whose language is ambiguous."""
     found = identify_languages(docs, train_languages(docs))
@@ -25,9 +41,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group; rows that share it stay together."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each group, the one with the smallest doc_id; null ones come last."""
+    rows = number_rows(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("row"))
+    return unpack(rows.join(kept.select("row"), "row", "left_semi"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +63,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write each document as often as the mix takes it, with the number of the copy, from 1."""
-    copies = mix_sources(docs, word_count()).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    """Write each document as often as the mix takes it, with ``copy``, the number of the copy, from 1."""
+    rows = number_rows(docs)
+    sized = rows.select("row", "text", "document.doc_id", "document.source")
+    copies = mix_sources(sized, word_count(), keep=("row",)).where("copies > 0").select("row", "copies")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return unpack(rows.join(copies, "row").withColumn("copy", copy), [name for name in docs.columns if name.lower() != "copy"], "copy")
 
 
 STAGES = [

@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weight: Callable[[Column], Column] = by_ran
     return rows.select("source", "source_size", F.when(F.col("full"), F.col("most")).otherwise(common * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, size: Column, weight: Callable[[Column], Column] = by_rank, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, size: Column, weight: Callable[[Column], Column] = by_rank, max_copies: int = MAX_COPIES, seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """Choose how often the mix takes each document.
 
     ``docs`` has ``doc_id`` and ``source``; ``size`` is a document's number of
@@ -61,9 +61,10 @@ def mix_sources(docs: DataFrame, size: Column, weight: Callable[[Column], Column
     ``target`` and ``copies`` for every row.  Reruns on the same rows choose
     alike.  Null sources form a source of their own; empty documents, which
     change no word count, are copied like the others by chance; rows that
-    repeat a doc_id are settled one by one.
+    repeat a doc_id are settled one by one.  Columns named in ``keep`` are
+    handed through.
     """
-    rows = stage(docs.select("doc_id", "source", size.cast("bigint").alias("size")), "sizes")
+    rows = stage(docs.select("doc_id", "source", size.cast("bigint").alias("size"), *keep), "sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     targets = stage(source_targets(totals, weight, max_copies).join(totals.select(F.col("source").alias("_s"), "docs"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s"), "targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -73,8 +74,8 @@ def mix_sources(docs: DataFrame, size: Column, weight: Callable[[Column], Column
         "whole": F.floor(rate), "part": rate - F.floor(rate), "chance": chance,
         "group": F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_ROWS)),
     })
-    settled = _settle(joined.select("doc_id", "source", "size", "source_size", "target", "whole", "part", "chance", "group"))
-    return settled.select("doc_id", "source", "size", "source_size", "target", F.col("whole").alias("copies"))
+    settled = _settle(joined.select("doc_id", "source", "size", "source_size", "target", "whole", "part", "chance", "group", *keep))
+    return settled.select("doc_id", "source", "size", "source_size", "target", F.col("whole").alias("copies"), *keep)
 
 
 def _settle(rows: DataFrame) -> DataFrame:

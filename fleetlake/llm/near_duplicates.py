@@ -63,14 +63,20 @@ def near_duplicates(docs: DataFrame, column: str = "text", shingle_words: int =
     """Group documents whose fingerprints are linked by at most ``max_bits`` differing bits.
 
     ``docs`` has a whole-number ``doc_id``.  Returns ``doc_id``, ``simhash``
-    and ``component_id``, the smallest doc_id that a chain of links reaches.
+    and ``component_id``, the smallest doc_id that a chain of links reaches, or
+    null if all of them are null.
     Every input row gives a row; rows that repeat a doc_id are joined by it
     only if their texts are linked.  Wordless and null texts are linked to one another.
     """
     marked = stage(fingerprints(docs.select("doc_id", column), column, shingle_words), "simhash")
-    distinct = stage(marked.groupBy("simhash").agg(F.min("doc_id").alias("node")), "fingerprints")
-    joined = connected_components(link_fingerprints(distinct, max_bits))
-    groups = distinct.join(joined, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
+    distinct = stage(marked.groupBy("simhash").agg(F.min("doc_id").alias("first")), "fingerprints").withColumn("node", F.col("simhash"))
+    # Fingerprints are the nodes, as a doc_id can be null or stand for several texts.
+    joined = connected_components(link_fingerprints(distinct.drop("first"), max_bits))
+    linked = stage(distinct.join(joined, "node").select("simhash", "first", "component"), "linked")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    linked = linked.join(least, "component").select("simhash", "least", F.lit(True).alias("linked"))
+    component = F.when(F.col("linked"), F.col("least")).otherwise(F.col("first")).alias("component_id")
+    groups = distinct.join(linked, "simhash", "left").select("simhash", component)
     return marked.join(groups, "simhash").select("doc_id", "simhash", "component_id")
 
 

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlake.llm import language_model
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.decontamination import find_leaks, remove_leaks
@@ -105,6 +106,16 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {i: (found[i].simhash % 2**64, found[i].component_id) for i in found} == {i: (p, g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("ash", "birch", "cedar"))
+    rows = [(None, one), (None, two), (5, three), (5, three), (7, one + " "), (5, "unlike all others")]
+    docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id bigint, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row.text.strip(), row.doc_id) for row in kept) == [(one, 7), (two, None), (three, 5), ("unlike all others", 5)]
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert {row.text for row in mixed} == {text for _, text in rows}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
