@@ -36,8 +36,8 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, null ones included, and those whose language is ambiguous."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(docs.columns)
+    found = identify_languages(pack(docs), train_languages(docs))
+    return unpack(found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return find_leaks(docs, read_table(spark, data_dir, "benchmark")).where(F.size("hits") == 0).select(docs.columns)
+    return unpack(find_leaks(pack(docs), read_table(spark, data_dir, "benchmark")).where(F.size("hits") == 0), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, with a mask in place of each secret."""
-    masked = redact_secrets(find_secrets(docs))
-    changed = F.when(F.size("secrets") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", changed).select(docs.columns)
+    masked = redact_secrets(find_secrets(pack(docs)))
+    changed = F.when(F.size("secrets") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("document.n_chars"))
+    return unpack(masked.withColumn("document", F.col("document").withField("n_chars", changed)), docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -116,6 +116,16 @@ def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
     assert {row.text for row in mixed} == {text for _, text in rows}
 
 
+def test_stages_keep_columns_named_like_those_of_operators(spark, tmp_path):
+    names = ["score", "ambiguous", "hits", "items", "n_words", "secrets", "copies", "row", "document"]
+    text = "plain words of a document that nobody has written before"
+    docs = spark.createDataFrame([(1, text, "en", "web", len(text), *names)], "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{name} string" for name in names))
+    spark.createDataFrame([(1, "something else")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, apply in corpus_pipeline.STAGES:
+        (row,) = apply(spark, docs, str(tmp_path)).collect()
+        assert [row[name] for name in docs.columns] == list(docs.first())
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
