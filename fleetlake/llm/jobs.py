@@ -19,9 +19,11 @@ from fleetlake.llm.languages import identify_languages, train_languages
 from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.mixing import mix_sources
 from fleetlake.llm.near_duplicates import near_duplicates
+from fleetlake.llm.nearest_neighbours import build_index, search
 from fleetlake.llm.repeats import remove_repeats
 from fleetlake.llm.secrets import STRONG, find_secrets
 from fleetlake.llm.token_counts import count_tokens
+from fleetlake.llm.vector_codes import compress_vectors
 
 CONTEXT_TOKENS = 512
 
@@ -150,3 +152,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         tokenizer = file.read()
     found = count_tokens(read_table(spark, data_dir).select("doc_id", "text"), tokenizer, keep_text=False)
     return found.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 10 nearest neighbours of every hundredth vector among all others."""
+    index = build_index(read_table(spark, data_dir, "embeddings"))
+    return search(index, F.col("vec_id") % 100 == 0)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to four bytes, and show what that loses by vector and by label."""
+    return compress_vectors(read_table(spark, data_dir, "embeddings"))
