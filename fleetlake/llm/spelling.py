@@ -10,21 +10,21 @@ both sides have.  Where both sides are words, they are neighbours.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from fleetlake.llm.texts import slices
+from fleetlake.llm.texts import LOWER, RunHasher, byte_set, find_runs, slices, text_bytes
 from fleetlake.sources.stage import stage
 
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
 # A form has at least this many times the occurrences of its variant.
 FORM_RATIO = 10
-LETTERS = re.compile(r"[a-zÀ-ÿ]+")
+ASCII_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
 # Words up to this length are compared in the trie.  Longer ones, which are
 # mostly junk, would each add a level; they are compared by their halves.
 TRIE_LETTERS = 32
@@ -39,15 +39,22 @@ def count_words(docs: DataFrame, column: str = "text") -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        counts: Counter[bytes] = Counter()
+        hasher = RunHasher()
 
         def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for part in slices(batch, column):
-                for text in part.column(column).fill_null("").cast(pa.binary()).to_pylist():
-                    counts.update(LETTERS.findall(text.lower().decode()))
+                data, offsets = text_bytes(part.column(column))
+                starts, ends, _ = find_runs(_latin(data), offsets)
+                # Equal words are counted by their hashes, and only one of them is read.
+                _, first, n = np.unique(hasher.words(data, starts, ends), return_index=True, return_counts=True)
+                lower = LOWER[data].tobytes()
+                for start, end, count in zip(starts[first].tolist(), ends[first].tolist(), n.tolist()):
+                    counts[lower[start:end]] += count
                 if len(counts) > HELD_WORDS:
                     yield packed()
                     counts.clear()
@@ -56,6 +63,14 @@ def count_words(docs: DataFrame, column: str = "text") -> DataFrame:
     return docs.select(column).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _latin(data: np.ndarray) -> np.ndarray:
+    """Marks bytes of A-Z, a-z and the characters from U+00C0 to U+00FF, whose first byte is C3."""
+    inside = ASCII_LETTERS[data]
+    high = np.flatnonzero(data == 0xC3)
+    inside[high] = inside[high + 1] = True
+    return inside
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of words that differ by one inserted, deleted or replaced code point.
 
@@ -95,7 +110,9 @@ def _trie(words: DataFrame) -> DataFrame:
         F.expr("left(word, depth)").alias("node"), "depth", F.when(F.col("depth") == F.col("length"), F.col("n")).alias("n"),
         F.when(F.col("depth") < F.col("length"), F.expr("substr(word, depth + 1, 1)")).alias("letter"),
     )
-    return steps.groupBy("node").agg(F.collect_set("letter").alias("letters"), F.max("n").alias("n"), F.first("depth").alias("depth"))
+    # Prefixes that many words share are reduced to their letters before these are gathered.
+    edges = steps.groupBy("node", "letter").agg(F.max("n").alias("n"), F.min("depth").alias("depth"))
+    return edges.groupBy("node").agg(F.collect_list("letter").alias("letters"), F.max("n").alias("n"), F.min("depth").alias("depth"))
 
 
 def _near_long_words(words: DataFrame) -> DataFrame:

@@ -100,11 +100,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tu
 
     The words of text ``d`` are those from ``first[d]`` to before ``first[d + 1]``.
     """
-    inside = letters[data]
-    edge = np.zeros(len(data) + 1, bool)
+    return find_runs(letters[data], offsets)
+
+
+def find_runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``find_words`` for bytes that are marked as part of a word or not."""
+    edge = np.zeros(len(inside) + 1, bool)
     edge[offsets] = True
-    before = np.concatenate(([False], inside[:-1])) if len(data) else inside
-    after = np.concatenate((inside[1:], [False])) if len(data) else inside
+    before = np.concatenate(([False], inside[:-1])) if len(inside) else inside
+    after = np.concatenate((inside[1:], [False])) if len(inside) else inside
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
