@@ -7,7 +7,7 @@ all.  Every stage but the last returns the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetlake.llm.decontamination import find_leaks
 from fleetlake.llm.jobs import read_table, word_count
@@ -18,9 +18,9 @@ from fleetlake.llm.secrets import find_secrets, redact_secrets
 from fleetlake.sources.stage import stage
 
 
-def pack(docs: DataFrame) -> DataFrame:
+def pack(docs: DataFrame, *more: Column) -> DataFrame:
     """Leave the text and put all other columns into ``document``, where no operator's columns clash with them."""
-    return docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns if name.lower() != "text")).alias("document"))
+    return docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns if name.lower() != "text")).alias("document"), *more)
 
 
 def unpack(packed: DataFrame, columns: list[str], *more: str) -> DataFrame:
@@ -30,8 +30,16 @@ def unpack(packed: DataFrame, columns: list[str], *more: str) -> DataFrame:
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """Write packed documents with ``row``, a number that no other row has, whatever their doc_id."""
-    return stage(pack(docs).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    """Packed documents with ``row``, which names a row by its place in the files, whatever its doc_id.
+
+    The number is the same each time the files are read, so no copy of the
+    texts is needed to join a decision to its row.  It is a 64-bit hash: among
+    a billion documents, two share a number with a chance of a few percent.
+    """
+    if not docs.inputFiles():
+        docs = stage(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    return pack(docs, F.xxhash64(place["file_path"], place["row_index"]).alias("row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("row"))
-    return unpack(rows.join(kept.select("row"), "row", "left_semi"), docs.columns)
+    return unpack(rows.join(kept.select("row").hint("merge"), "row", "left_semi"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,8 +66,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, with a mask in place of each secret."""
     masked = redact_secrets(find_secrets(pack(docs)))
-    changed = F.when(F.size("secrets") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("document.n_chars"))
-    return unpack(masked.withColumn("document", F.col("document").withField("n_chars", changed)), docs.columns)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.size("secrets") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("document.n_chars"))
+        masked = masked.withColumn("document", F.col("document").withField("n_chars", changed))
+    return unpack(masked, docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,7 +78,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     sized = rows.select("row", "text", "document.doc_id", "document.source")
     copies = mix_sources(sized, word_count(), keep=("row",)).where("copies > 0").select("row", "copies")
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return unpack(rows.join(copies, "row").withColumn("copy", copy), [name for name in docs.columns if name.lower() != "copy"], "copy")
+    return unpack(rows.join(copies.hint("merge"), "row").withColumn("copy", copy), [name for name in docs.columns if name.lower() != "copy"], "copy")
 
 
 STAGES = [
