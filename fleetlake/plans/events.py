@@ -14,6 +14,7 @@ from fleetlake.plans.telemetry import TelemetryRun, history, log_skips
 from fleetlake.session import scratch_path
 from fleetlake.sources.stage import stage
 from fleetlake.sources.tables import open_tables
+from fleetlake.sources.workbooks import decode_workbooks, summary_table, unit_rows_table
 
 
 # Reference statements for DuckDB over the input tables, registered as views
@@ -102,6 +103,13 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_events(open_tables(spark, data_dir))
 
 
+def scan_event_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the workbooks in ``alarm_workbooks``, ``part`` telling summary from unit rows."""
+    rows = stage(decode_workbooks(spark.read.parquet(f"{data_dir.rstrip('/')}/alarm_workbooks.parquet")), "workbook-rows")
+    summary = summary_table(rows).select(F.lit("summary").alias("part"), "*")
+    return summary.unionByName(unit_rows_table(rows).select(F.lit("unit").alias("part"), "*"), allowMissingColumns=True)
+
+
 def active_event_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with at least one alarm in their workbook's summary."""
     return E.active_event_units(open_tables(spark, data_dir).alarm_summary)

@@ -6,7 +6,7 @@ column-pruned by Catalyst; the rule sheets are small dimensions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,21 +28,24 @@ RULE_TABLES = (
 
 @dataclass
 class FleetTables:
-    """Lazy handles on the tables of one data folder."""
+    """Lazy handles on the tables of one data folder; those in ``given`` stand in for the folder's own."""
 
     spark: SparkSession
     data_dir: str
+    given: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name != "given" and name in self.given:
+            return self.given[name]
         if name in RAW_TABLES or name in RULE_TABLES:
             return self.table(name)
         raise AttributeError(name)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> FleetTables:
-    """Prepare the session and return handles on the tables in ``data_dir``."""
+def open_tables(spark: SparkSession, data_dir: str, **given: DataFrame) -> FleetTables:
+    """Prepare the session and return handles on the tables in ``data_dir``, or on ``given`` ones instead."""
     prepare(spark)
-    return FleetTables(spark, data_dir)
+    return FleetTables(spark, data_dir, given)
