@@ -11,18 +11,37 @@ from fleetlake.functions.calendar import month_start
 FIT_ORIGIN = "2023-01-02 00:00:00"
 
 
-def daily_counter_delta(history: DataFrame) -> DataFrame:
+RANGES = ("low_smh", "high_smh", "low_fuel", "high_fuel", "last_ts")
+
+
+def counter_ranges(rows: DataFrame, *more: str) -> DataFrame:
+    """Per engine, day (null for undated rows) and ``more``: each counter's smallest and greatest reading, and the last time.
+
+    The ranges hold all that usage figures need of a history, in a row a day.
+    """
+    return rows.groupBy("asset", F.to_date("ts").alias("day"), *more).agg(
+        F.min("smh").alias("low_smh"), F.max("smh").alias("high_smh"),
+        F.min("total_fuel").alias("low_fuel"), F.max("total_fuel").alias("high_fuel"), F.max("ts").alias("last_ts"),
+    )
+
+
+def join_ranges(ranges: DataFrame) -> DataFrame:
+    """One row per engine and day out of several partial ones."""
+    return ranges.groupBy("asset", "day").agg(*((F.min if name.startswith("low") else F.max)(name).alias(name) for name in RANGES))
+
+
+def daily_usage(ranges: DataFrame) -> DataFrame:
     """Per (asset, day): each cumulative counter's range over the day."""
-    return (
-        history.where(F.col("ts").isNotNull())
-        .groupBy("asset", F.to_date("ts").alias("day"))
-        .agg(
-            (F.max("smh") - F.min("smh")).alias("smh_delta"),
-            (F.max("total_fuel") - F.min("total_fuel")).alias("fuel_delta"),
-        )
+    return ranges.where(F.col("day").isNotNull()).select(
+        "asset", "day", (F.col("high_smh") - F.col("low_smh")).alias("smh_delta"), (F.col("high_fuel") - F.col("low_fuel")).alias("fuel_delta")
     )
 
 
+def daily_counter_delta(history: DataFrame) -> DataFrame:
+    """Per (asset, day): each cumulative counter's range over the day."""
+    return daily_usage(counter_ranges(history))
+
+
 def median_daily_usage(daily: DataFrame) -> DataFrame:
     """Exact median of the daily ranges per asset (days without rows do not count)."""
     return daily.groupBy("asset").agg(
@@ -38,17 +57,21 @@ def approx_daily_usage_median(daily: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def latest_counters(history: DataFrame) -> DataFrame:
+def latest_readings(ranges: DataFrame) -> DataFrame:
     """Independent maxima of smh, total_fuel and ts per asset."""
-    return history.groupBy("asset").agg(
-        F.max("smh").alias("last_smh"), F.max("total_fuel").alias("last_fuel"), F.max("ts").alias("last_ts")
+    return ranges.groupBy("asset").agg(
+        F.max("high_smh").alias("last_smh"), F.max("high_fuel").alias("last_fuel"), F.max("last_ts").alias("last_ts")
     )
 
 
-def usage_profile(history: DataFrame) -> DataFrame:
+def latest_counters(history: DataFrame) -> DataFrame:
+    """Independent maxima of smh, total_fuel and ts per asset."""
+    return latest_readings(counter_ranges(history))
+
+
+def usage_profile(ranges: DataFrame) -> DataFrame:
     """Latest counters with the median daily usage of each asset."""
-    usage = median_daily_usage(daily_counter_delta(history))
-    return latest_counters(history).join(usage, "asset", "left").select(
+    return latest_readings(ranges).join(median_daily_usage(daily_usage(ranges)), "asset", "left").select(
         "asset", "last_smh", "last_fuel", "last_ts", "smh_by_day", "fuel_by_day"
     )
 

@@ -9,6 +9,7 @@ from fleetlake.functions.calendar import month_start
 from fleetlake.operators import events as E
 from fleetlake.operators import maintenance as M
 from fleetlake.operators.rules import Sentinels
+from fleetlake.operators.usage import counter_ranges
 from fleetlake.plans.telemetry import TelemetryRun, history, log_skips
 
 from fleetlake.session import scratch_path
@@ -215,7 +216,7 @@ def skipped_assets(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("n").alias("n"))
     )
     no_serial = logs.where(F.col("reason") == "no_serial")
-    forecast = Forecast(run.history, tables).skipped()
+    forecast = Forecast(counter_ranges(run.history), tables).skipped()
     return no_serial.unionByName(unregistered).unionByName(forecast).select(
         "asset", "reason", F.col("n").cast("long")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.operators.usage import counter_ranges
 from fleetlake.plans.events import build_events
 from fleetlake.plans.maintenance import Forecast
 from fleetlake.plans.telemetry import history
@@ -25,7 +26,7 @@ def events_csv_export(spark: SparkSession, data_dir: str, out_path: str | None =
 
 def maintenance_csv_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the maintenance forecast as a CSV folder; return each row's position."""
-    forecast = Forecast(history(spark, data_dir), open_tables(spark, data_dir)).forecast()
+    forecast = Forecast(counter_ranges(history(spark, data_dir)), open_tables(spark, data_dir)).logged_forecast()
     return X.export_maintenance(forecast, out_path or scratch_path(spark, "maintenance-csv"))
 
 

@@ -52,10 +52,10 @@ def _as_date(value) -> dt.date:
 
 
 class Forecast:
-    """The forecast chain over one history; every step is a named DataFrame."""
+    """The forecast chain over the counter ranges of a history; every step is a named DataFrame."""
 
-    def __init__(self, history: DataFrame, tables, offset_mode: str = "reference", fractional_days: bool = False):
-        self.history = history
+    def __init__(self, ranges: DataFrame, tables, offset_mode: str = "reference", fractional_days: bool = False):
+        self.ranges = ranges
         self.tables = tables
         self.offset_mode = offset_mode
         self.fractional_days = fractional_days
@@ -72,18 +72,10 @@ class Forecast:
     def cycles(self) -> DataFrame:
         return M.plan_cycle_length(self.tables.service_plan)
 
-    @cached_property
-    def daily(self) -> DataFrame:
-        return U.daily_counter_delta(self.history)
-
     @cached_property
     def profile(self) -> DataFrame:
         """Latest counters with median daily usage, staged: every later step joins it."""
-        usage = U.median_daily_usage(self.daily)
-        joined = U.latest_counters(self.history).join(usage, "asset", "left").select(
-            "asset", "last_smh", "last_fuel", "last_ts", "smh_by_day", "fuel_by_day"
-        )
-        return stage(joined, "usage-profile")
+        return stage(U.usage_profile(self.ranges), "usage-profile")
 
     @cached_property
     def plan_rows(self) -> DataFrame:
@@ -143,7 +135,7 @@ class Forecast:
 
 
 def _forecast(spark, data_dir, **kw) -> Forecast:
-    return Forecast(history(spark, data_dir), open_tables(spark, data_dir), **kw)
+    return Forecast(U.counter_ranges(history(spark, data_dir)), open_tables(spark, data_dir), **kw)
 
 
 def maintenance_forecast(
@@ -187,7 +179,7 @@ def latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest counters with median daily usage per engine."""
-    return U.usage_profile(history(spark, data_dir))
+    return U.usage_profile(U.counter_ranges(history(spark, data_dir)))
 
 
 def fuel_per_run_hour(spark: SparkSession, data_dir: str) -> DataFrame:
