@@ -151,47 +151,29 @@ def alarm_summary_mismatch(alarm_summary: DataFrame, alarm_rows: DataFrame) -> D
     )
 
 
+READING = ("reading_ts", "load", "coolant_temp", "oil_press", "exh_diff")
+
+
 def alarm_context(events: DataFrame, history: DataFrame, lookback_minutes: int = 60) -> DataFrame:
     """Each event with the engine's latest reading at or before it, within the look-back.
 
-    Readings are bucketed by hour; an event looks at its own hour bucket and
-    as many earlier ones as the look-back spans, so every candidate within
-    the window is considered (an exact as-of join) while the join stays an
-    equi-join on (asset, bucket).
+    Events and readings are put in order together, an hour of an engine at a
+    time, and each event takes the last reading before it.  An event without
+    one in its own hour takes the last reading of the hours that the look-back
+    reaches.
     """
-    span = lookback_minutes * 60
-    bucket_s = 3600
-    n_back = -(-span // bucket_s)
-    with_ts = events.where(F.col("ts").isNotNull())
-    ev = with_ts.withColumn("_bucket", F.floor(F.unix_seconds("ts") / bucket_s)).withColumn(
-        "_b", F.explode(F.sequence(F.col("_bucket") - n_back, F.col("_bucket")))
-    )
-    readings = history.where(F.col("ts").isNotNull()).select(
-        "asset",
-        F.col("ts").alias("reading_ts"),
-        "load",
-        "coolant_temp",
-        "oil_press",
-        "exh_diff",
-        F.floor(F.unix_seconds("ts") / bucket_s).alias("_b"),
-    )
-    cand = readings.withColumnRenamed("asset", "_ra").withColumnRenamed("_b", "_rb")
-    matched = ev.join(
-        cand,
-        (F.col("asset") == F.col("_ra"))
-        & (F.col("_b") == F.col("_rb"))
-        & (F.col("reading_ts") <= F.col("ts"))
-        & (F.unix_seconds("ts") - F.unix_seconds("reading_ts") <= F.lit(span)),
-        "left",
-    )
-    best = matched.groupBy(*EVENT_KEY).agg(
-        F.max_by(F.struct("reading_ts", "load", "coolant_temp", "oil_press", "exh_diff"), "reading_ts").alias("r")
-    )
-    return best.select(
-        *EVENT_KEY,
-        F.col("r.reading_ts").alias("reading_ts"),
-        F.col("r.load").alias("load"),
-        F.col("r.coolant_temp").alias("coolant_temp"),
-        F.col("r.oil_press").alias("oil_press"),
-        F.col("r.exh_diff").alias("exh_diff"),
-    )
+    hour = F.floor(F.unix_seconds("ts") / 3600).alias("hour")
+    readings = history.where(F.col("ts").isNotNull())
+    reading = F.struct(F.col("ts").alias("reading_ts"), *READING[1:]).alias("reading")
+    readings = readings.select("asset", "ts", hour, reading)
+    alarms = events.where(F.col("ts").isNotNull()).select("asset", "ts", hour, F.struct(*EVENT_KEY).alias("event"))
+    so_far = Window.partitionBy("asset", "hour").orderBy("ts", F.col("event").isNotNull())
+    both = readings.unionByName(alarms, allowMissingColumns=True)
+    own = both.withColumn("reading", F.last("reading", ignorenulls=True).over(so_far)).where(F.col("event").isNotNull())
+    last = readings.groupBy("asset", "hour").agg(F.max_by("reading", "ts").alias("before"))
+    reach = F.explode(F.sequence(F.lit(1), F.lit(-(-lookback_minutes // 60)))).alias("on")
+    last = last.select("*", reach).groupBy("asset", (F.col("hour") + F.col("on")).alias("hour"))
+    last = last.agg(F.max_by("before", "before.reading_ts").alias("before"))
+    found = own.join(last, ["asset", "hour"], "left").select("event", "ts", F.coalesce("reading", "before").alias("reading"))
+    near = F.unix_seconds("ts") - F.unix_seconds("reading.reading_ts") <= lookback_minutes * 60
+    return found.select("event.*", *(F.when(near, F.col(f"reading.{c}")).alias(c) for c in READING))

@@ -217,23 +217,20 @@ def services_due_within(forecast: DataFrame, as_of: dt.date, horizon_days: int =
 
 
 def schedule_projection(due: DataFrame, as_of: dt.date, horizon_days: int = 365) -> DataFrame:
-    """Every occurrence of each service on the hours basis up to the horizon."""
-    end = F.date_add(F.lit(as_of), int(horizon_days))
-    rows = due.where(F.col("days_smh").isNotNull())
-    start_day = F.to_date(F.col("last_ts"))
-    interval = F.col("target_smh") / F.col("smh_by_day")
-    room = F.datediff(end, start_day).cast("double") + F.lit(1.0) - F.col("days_smh")
-    count = F.when(room > 0, F.floor(room / interval) + 2).otherwise(F.lit(1)).cast("int")
-    expanded = rows.select(
-        "asset", "service_name", "last_ts", "days_smh", interval.alias("_interval"),
-        F.explode(F.sequence(F.lit(1), F.greatest(count, F.lit(1)))).alias("occurrence"),
-    )
-    cumulative = F.col("days_smh") + (F.col("occurrence") - 1) * F.col("_interval")
-    dated = expanded.select(
-        "asset",
-        "service_name",
-        F.col("occurrence").cast("int"),
-        F.date_add(F.to_date("last_ts"), trunc_toward_zero(cumulative).cast("int")).alias("due_date"),
-    )
-    return dated.where(F.col("due_date") <= end)
+    """Every occurrence of each service on the hours basis up to the horizon.
 
+    Days are compared as numbers before they become dates, so a service that
+    is due beyond the calendar is left out instead of failing.
+    """
+    room = F.datediff(F.date_add(F.lit(as_of), int(horizon_days)), F.to_date("last_ts")).cast("double")
+    first_day = F.datediff(F.lit(FIRST_DATE).cast("date"), F.to_date("last_ts"))
+    rows = due.select(
+        "asset", "service_name", F.to_date("last_ts").alias("last_day"), "days_smh",
+        (F.col("target_smh") / F.col("smh_by_day")).alias("interval"), room.alias("room"), first_day.alias("first"),
+    ).where(trunc_toward_zero(F.col("days_smh")).between(F.col("first"), F.col("room")))
+    # A day is counted once it is full, so an occurrence less than a day past the horizon still falls on it.
+    more = F.greatest(F.ceil((F.col("room") + 1 - F.col("days_smh")) / F.col("interval")), F.lit(1)).cast("int")
+    dated = rows.withColumn("occurrence", F.explode(F.sequence(F.lit(1), more)))
+    days = trunc_toward_zero(F.col("days_smh") + (F.col("occurrence") - 1) * F.col("interval"))
+    dated = dated.withColumn("days", days).where(F.col("days") <= F.col("room"))
+    return dated.select("asset", "service_name", "occurrence", F.date_add("last_day", F.col("days").cast("int")).alias("due_date"))

@@ -73,6 +73,14 @@ def band_statistics(history: DataFrame, keys: list[str], parameters=TREND_PARAME
     )
 
 
+def signal_means(history: DataFrame, keys: list[str], parameters=TREND_PARAMETERS) -> DataFrame:
+    """Mean and count of every signal per key: ``weighted_means`` of all bands, from sums and counts alone."""
+    rows = history.withColumn("month", month_start(F.col("ts")))
+    wide = rows.groupBy(*keys).agg(*(F.struct(F.lit(c).alias("parameter"), F.avg(c).alias("wmean"), F.count(c).alias("n")).alias(f"s_{c}") for c in parameters))
+    stacked = wide.select(*keys, F.explode(F.array(*(f"s_{c}" for c in parameters))).alias("s"))
+    return stacked.select("asset", "s.parameter", *(k for k in keys if k != "asset"), "s.wmean", "s.n")
+
+
 def weighted_means(stats: DataFrame, keys: list[str]) -> DataFrame:
     """Count-weighted mean of band means per key and parameter; null without values."""
     return stats.groupBy(*keys).agg(

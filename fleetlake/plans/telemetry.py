@@ -12,31 +12,20 @@ from fleetlake.operators import headers as H
 from fleetlake.operators import history as HI
 from fleetlake.operators import readings as R
 from fleetlake.operators.ingest import LogIngest
-from fleetlake.operators import unions as U
-from fleetlake.operators.rules import rule_values
 from fleetlake.schema import HISTORY_COLUMNS, READING_COLUMNS, SIGNALS
 from fleetlake.session import scratch_path
 from fleetlake.sources.stage import stage
 from fleetlake.sources.tables import open_tables
 
 
-# Tasks, and so files, that a month of the whole fleet is written by.
-MONTH_TASKS = 16
-
-
 def write_history(history: DataFrame, path: str) -> DataFrame:
     """Write a history partitioned by month and return it read back.
 
-    Each month is spread over several tasks by engine and day.
+    Spark gathers each month's rows and cuts them by size, so a large month is
+    written by many tasks and a small one as a single file.
     """
-    bucket = F.pmod(F.xxhash64("asset", F.to_date("ts")), F.lit(MONTH_TASKS))
-    (
-        history.withColumn("month", month_start(F.col("ts")))
-        .repartition("month", bucket)
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    months = history.withColumn("month", month_start(F.col("ts"))).hint("rebalance", "month")
+    months.write.mode("overwrite").partitionBy("month").parquet(path)
     return history.sparkSession.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -259,31 +248,17 @@ def cylinder_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings typed archive by archive, appended by column name.
+    """All readings, with the signals that no log of their archive has as nulls.
 
-    Each archive's readings carry only the signals its members resolve;
-    archives sharing a column set are read together (a semi-join against
-    the staged archive-to-set table, so no archive list passes through the
-    driver), and the union pads the rest with nulls.  Only the distinct
-    column sets are brought to the driver, behind the rule-sheet size check.
+    The result is that of typing each archive on its own and appending the
+    tables by column name.  Which signals an archive has is a small table that
+    is joined to the readings, so all archives are read in one pass.
     """
     run = TelemetryRun(spark, data_dir)
-    archive_sets = stage(
-        run.ingest.resolved.where(F.col("canonical") != "ts")
-        .groupBy("archive")
-        .agg(F.sort_array(F.collect_set("canonical")).alias("signals")),
-        "archive-signal-sets",
-    )
-    readings = run.readings
-    frames = []
-    for signals in rule_values(archive_sets, "signals"):
-        present = [c for c in SIGNALS if c in set(signals)]
-        members = archive_sets.where(F.col("signals") == F.array(*[F.lit(c) for c in signals])).select("archive")
-        part = readings.join(members, "archive", "left_semi")
-        frames.append(part.select("batch_no", "archive", "member", "line_no", "asset", "ts", *present, "extras"))
-    rest = readings.join(archive_sets.select("archive"), "archive", "left_anti")
-    frames.append(rest.select("batch_no", "archive", "member", "line_no", "asset", "ts", "extras"))
-    return U.union_by_name(frames).select(*READING_COLUMNS)
+    found = run.ingest.resolved.where(F.col("canonical") != "ts").groupBy("archive").agg(F.collect_set("canonical").alias("signals"))
+    readings = run.readings.join(stage(found, "archive-signals"), "archive", "left")
+    present = {c: F.when(F.array_contains("signals", c), F.col(c)) for c in SIGNALS}
+    return readings.withColumns(present).select(*READING_COLUMNS)
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

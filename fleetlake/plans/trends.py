@@ -71,19 +71,17 @@ def monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_mean_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-weighted monthly mean per engine and signal."""
-    monthly = TrendReport(history(spark, data_dir)).monthly_stats()
-    return TR.weighted_means(monthly, ["asset", "parameter", "month"])
+    return TR.signal_means(history(spark, data_dir), ["asset", "month"])
 
 
 def weighted_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-weighted baseline mean per engine and signal."""
-    baseline = TrendReport(history(spark, data_dir)).baseline_stats()
-    return TR.weighted_means(baseline, ["asset", "parameter"])
+    return TR.signal_means(history(spark, data_dir), ["asset"])
 
 
 def _comments(spark: SparkSession, data_dir: str, tolerance: float = 0.10) -> DataFrame:
-    report = TrendReport(history(spark, data_dir), tolerance)
-    return report.comments(report.baseline_stats(), report.monthly_stats())
+    rows = history(spark, data_dir)
+    return TR.monthly_vs_baseline(TR.signal_means(rows, ["asset", "month"]), TR.signal_means(rows, ["asset"]), tolerance)
 
 
 def fleet_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
