@@ -4,9 +4,11 @@ Every document of a source should be copied ``target / size`` times, which is
 rarely a whole number.  Pivotal rounding settles the fractions two documents
 at a time: a random share of words moves from one to the other until one of
 them has a whole number of copies, and the other goes on to the next pair.  A
-task settles one group of documents and passes its last, unsettled one up a
-tree of groups.  At the top, single documents are swapped in or out to make up
-for the rounding of the last one.
+task settles one group of documents and passes the unsettled ones up a tree of
+groups.  In a source's last group, single documents are swapped in or
+out to make up for the rounding of the last one.  A small source that still
+misses its target, as a few long documents hold most of its words, gets the
+numbers of copies that come nearest to it instead.
 """
 
 from __future__ import annotations
@@ -21,9 +23,15 @@ from fleetlake.sources.stage import stage
 
 # No document is taken more often than this.
 MAX_COPIES = 3
-# Documents that are settled together; also the branches of the tree.
+# Documents that are settled together, groups that pass on their unsettled ones
+# to a common group, and short documents that a group leaves to it: they give the
+# last group of a source a choice when it makes up for the rounding.
 GROUP_ROWS = 500
+BRANCHES = 50
+LEFT_OVER = 8
 SEED = 1
+# A source may miss its target by this share before its copies are chosen anew.
+TOLERANCE = 0.01
 
 
 def by_rank(source: Column) -> Column:
@@ -72,41 +80,42 @@ def mix_sources(docs: DataFrame, size: Column, weight: Callable[[Column], Column
     joined = rows.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
     joined = joined.withColumns({
         "whole": F.floor(rate), "part": rate - F.floor(rate), "chance": chance,
-        "group": F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_ROWS)),
-    })
-    settled = _settle(joined.select("doc_id", "source", "size", "source_size", "target", "whole", "part", "chance", "group", *keep))
+        "groups": F.ceil(F.col("docs") / GROUP_ROWS), "most": F.lit(max_copies),
+    }).withColumn("group", F.pmod(F.xxhash64("doc_id"), "groups"))
+    settled = _settle(joined.select("doc_id", "source", "size", "source_size", "target", "whole", "most", "part", "chance", "groups", "group", *keep))
     return settled.select("doc_id", "source", "size", "source_size", "target", F.col("whole").alias("copies"), *keep)
 
 
 def _settle(rows: DataFrame) -> DataFrame:
-    """Turn every ``part`` into 0 or 1, added to ``whole``, through the tree of groups."""
-    top = rows.agg(F.max("group")).first()[0]
+    """Turn every ``part`` into 0 or 1, added to ``whole``, through each source's tree of groups."""
+    groups = rows.agg(F.max("groups")).first()[0]
     done = None
-    while top is not None:
-        last = top == 0
-        level = stage(rows.groupBy("source", "group").applyInPandas(_pivot(last), rows.schema), "mix_level")
+    while groups is not None:
+        level = stage(rows.groupBy("source", "group").applyInPandas(_pivot(), rows.schema), "mix_level")
         settled = level.where("part = 0")
         done = settled if done is None else done.union(settled)
-        if last:
+        if groups == 1:
             return done
-        top = top // GROUP_ROWS
-        fresh = F.pmod(F.xxhash64("doc_id", F.lit(top), "chance"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-        rows = level.where("part > 0").withColumns({"group": F.floor(F.col("group") / GROUP_ROWS), "chance": fresh})
+        groups = -(-groups // BRANCHES)
+        fresh = F.pmod(F.xxhash64("doc_id", F.lit(groups), "chance"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        above = {"group": F.floor(F.col("group") / BRANCHES), "groups": F.ceil(F.col("groups") / BRANCHES), "chance": fresh}
+        rows = level.where("part > 0").withColumns(above)
     return rows
 
 
-def _pivot(last: bool):
-    """Settle the documents of one group; the unsettled rest keeps its part unless this is the ``last`` group."""
+def _pivot():
+    """Settle the documents of one group; the unsettled rest keeps its part unless this is its source's last group."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         # Large documents first, so that the one left over tends to be small.
         rows = rows.sort_values(["size", "doc_id", "part"], ascending=[False, True, True], ignore_index=True)
         part, size = rows["part"].tolist(), rows["size"].tolist()
-        open_ = None
+        open_, last = None, rows["groups"].iloc[0] == 1
+        settled = len(rows) if last else int(np.count_nonzero(rows["size"])) - LEFT_OVER
         for i, chance in enumerate(rows["chance"]):
             if size[i] == 0:
                 part[i] = float(chance < part[i])
-            elif 0 < part[i] < 1:
+            elif 0 < part[i] < 1 and i < settled:
                 if open_ is None:
                     open_ = i
                     continue
@@ -117,15 +126,55 @@ def _pivot(last: bool):
                 moved = up if chance * (up + down) < down else -down
                 part[a], part[b] = _near_whole(part[a] + moved / size[a]), _near_whole(part[b] - moved / size[b])
                 open_ = next((k for k in (a, b) if 0 < part[k] < 1), None)
-        if last and open_ is not None:
-            part[open_] = float(part[open_] >= 0.5)
-            part = _even_out(rows["part"].to_numpy(), np.array(part), rows["size"].to_numpy())
-        whole = [w + (p == 1) for w, p in zip(rows["whole"], part)]
-        return rows.assign(whole=whole, part=[0.0 if p == 1 else p for p in part])
+        whole, part = rows["whole"].to_numpy(), np.array(part)
+        if last:
+            if open_ is not None:
+                part[open_] = float(part[open_] >= 0.5)
+                part = np.array(_even_out(rows["part"].to_numpy(), part, rows["size"].to_numpy()))
+            words = rows["size"].to_numpy()
+            goal = float(((whole + rows["part"]) * words).sum())
+            if abs(goal - float(((whole + part) * words).sum())) > TOLERANCE * rows["target"].iloc[0]:
+                whole, part = _choose_copies(words, goal, int(rows["most"].iloc[0])), np.zeros(len(rows))
+        return rows.assign(whole=whole + (part == 1), part=np.where(part == 1, 0.0, part))
 
     return run
 
 
+def _choose_copies(size: np.ndarray, goal: float, most: int) -> np.ndarray:
+    """Numbers of copies up to ``most`` whose words come near the goal; ``size`` falls."""
+    best = None
+    for first in range(most + 1):
+        # Long documents take what fits, shorter ones fill the rest.
+        copies = np.zeros(len(size), np.int64)
+        copies[0], rest = first, goal - first * size[0]
+        for i in np.flatnonzero(size[1:]) + 1:
+            copies[i] = min(most, max(0, rest // size[i]))
+            rest -= copies[i] * size[i]
+        rest = _change_two(size, copies, rest, most)
+        if best is None or abs(rest) < best[0]:
+            best = abs(rest), copies
+    return best[1]
+
+
+def _change_two(size: np.ndarray, copies: np.ndarray, rest: float, most: int) -> float:
+    """Change the copies of two documents at a time while that brings ``rest`` nearer to 0; return it."""
+    while True:
+        document, after = np.divmod(np.arange(len(size) * (most + 1)), most + 1)
+        change = (after - copies[document]) * size[document]
+        order = np.argsort(change, kind="stable")
+        document, after, change = document[order], after[order], change[order]
+        # For each change, the one that comes nearest to making up the rest.
+        other = np.minimum(np.searchsorted(change, rest - change), len(change) - 1)
+        other = np.where(np.abs(rest - change - change[other - 1]) < np.abs(rest - change - change[other]), other - 1, other)
+        left = np.where(document != document[other], np.abs(rest - change - change[other]), np.inf)
+        pick = int(left.argmin())
+        if left[pick] >= abs(rest):
+            return rest
+        for k in (pick, other[pick]):
+            rest -= change[k]
+            copies[document[k]] = after[k]
+
+
 def _even_out(goal: np.ndarray, part: np.ndarray, size: np.ndarray) -> list[float]:
     """Swap single documents in or out while that brings the words taken nearer to the goal."""
     free = (goal > 0) & (goal < 1) & (size > 0)

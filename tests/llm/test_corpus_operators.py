@@ -258,3 +258,13 @@ def test_spliced_counts_equal_those_of_whole_texts():
     source = [text or "" for text in texts()] + ["a" * 500, "a  b \n c\t\td", "  a", "a ", " "]
     counter = PieceCounter(tokenizer, chunk=40, overlap=4)
     assert counter.count(source) == [len(tokenizer.encode(text).ids) for text in source]
+
+
+def test_sources_with_one_huge_document_reach_their_targets(spark):
+    draw = random.Random(4)
+    sizes = [(f"s{n}", size) for n in range(12) for size in [draw.randint(1500, 4000), *(draw.randint(20, 200) for _ in range(12))]]
+    sizes += [("t", draw.randint(1, 400)) for _ in range(1200)]
+    docs = spark.createDataFrame([(i, source, size) for i, (source, size) in enumerate(sizes)], "doc_id bigint, source string, words int")
+    taken = mix_sources(docs, F.col("words")).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("target").alias("target"), F.max("copies").alias("most"))
+    for row in taken.collect():
+        assert abs(row.taken - row.target) <= max(0.01 * row.target, 20) and row.most <= 3
