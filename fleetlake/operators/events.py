@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.calendar import month_start, second_of
 from fleetlake.functions.text import serial_from_unit_name
 from fleetlake.operators.rules import Sentinels
+from fleetlake.operators.sequences import running_count, with_previous
 from fleetlake.schema import EVENT_COLUMNS
 
 TEXT_CELLS = ("type", "source", "severity", "description")
@@ -177,3 +178,20 @@ def alarm_context(events: DataFrame, history: DataFrame, lookback_minutes: int =
     found = own.join(last, ["asset", "hour"], "left").select("event", "ts", F.coalesce("reading", "before").alias("reading"))
     near = F.unix_seconds("ts") - F.unix_seconds("reading.reading_ts") <= lookback_minutes * 60
     return found.select("event.*", *(F.when(near, F.col(f"reading.{c}")).alias(c) for c in READING))
+
+
+def alarm_bursts(events: DataFrame, quiet_minutes: int = 60) -> DataFrame:
+    """Runs of an engine's alarms at most ``quiet_minutes`` apart, with their number and distinct codes.
+
+    Alarms of the same second are counted together first, so bursts are cut
+    over one row per second, a day at a time.
+    """
+    dated = events.where(F.col("ts").isNotNull())
+    seconds = dated.groupBy("asset", "ts").agg(F.count("*").alias("n"), F.collect_set("code").alias("codes"))
+    rows = with_previous(seconds, "asset", "ts", [])
+    quiet = F.unix_seconds("ts") - F.unix_seconds("prev_ts") > quiet_minutes * 60
+    rows = running_count(rows.withColumn("starts", F.col("prev_ts").isNull() | quiet), "asset", "ts", "starts", "burst")
+    return rows.groupBy("asset", "burst").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("n").alias("n_alarms"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("codes"),
+    ).drop("burst")

@@ -92,20 +92,46 @@ def completed_cycles(profile: DataFrame, plan_rows: DataFrame, cycles: DataFrame
     )
 
 
-def backfill_service_reading(service: DataFrame, profile: DataFrame) -> DataFrame:
-    """Counter readings at the last service; estimated from its date when not recorded."""
-    joined = service.join(profile, "asset", "left")
+def service_readings(joined: DataFrame) -> tuple[Column, Column]:
+    """Hour-meter and fuel readings of service records joined with their engine's usage.
+
+    A reading that is missing or 0 is estimated from the record's date.
+    """
     days = (F.unix_seconds(F.col("last_ts")) - F.unix_seconds(F.col("service_date").cast("timestamp"))) / F.lit(86400.0)
 
     def reading(recorded: str, last: str, rate: str) -> Column:
         estimate = F.col("service_date").isNotNull() & (F.col(recorded).isNull() | (F.col(recorded) == 0))
         return F.when(estimate, F.col(last) - days * F.col(rate)).otherwise(F.col(recorded))
 
-    return joined.select(
-        "asset",
-        reading("run_hours", "last_smh", "smh_by_day").alias("m_smh"),
-        reading("total_fuel", "last_fuel", "fuel_by_day").alias("m_fuel"),
-    )
+    return reading("run_hours", "last_smh", "smh_by_day"), reading("total_fuel", "last_fuel", "fuel_by_day")
+
+
+def backfill_service_reading(service: DataFrame, profile: DataFrame) -> DataFrame:
+    """Counter readings at the last service; estimated from its date when not recorded."""
+    joined = service.join(profile, "asset", "left")
+    hours, fuel = service_readings(joined)
+    return joined.select("asset", hours.alias("m_smh"), fuel.alias("m_fuel"))
+
+
+def services_overdue(plan_rows: DataFrame, service_records: DataFrame, profile: DataFrame) -> DataFrame:
+    """Planned services whose interval has run out since they were last done, by hours or by litres.
+
+    Of several records of a service, the greatest reading counts; a service
+    without any is due after its first interval.
+    """
+    records = service_records.withColumnRenamed("serial", "asset").join(profile, "asset")
+    hours, fuel = service_readings(records)
+    done = records.groupBy("asset", "service_name").agg(F.max(hours).alias("done_smh"), F.max(fuel).alias("done_fuel"))
+
+    def over(last: str, done_at: str, target: str) -> Column:
+        beyond = F.col(last) - F.coalesce(F.col(done_at), F.lit(0.0)) - F.col(target)
+        return F.when(beyond > 0, beyond)
+
+    planned = plan_rows.join(done, ["asset", "service_name"], "left").join(profile, "asset")
+    return planned.select(
+        "asset", "service_name", "done_smh", over("last_smh", "done_smh", "target_smh").alias("overdue_hours"),
+        "done_fuel", over("last_fuel", "done_fuel", "target_fuel").alias("overdue_litres"),
+    ).where(F.col("overdue_hours").isNotNull() | F.col("overdue_litres").isNotNull())
 
 
 def service_offset(

@@ -136,6 +136,11 @@ def alarm_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.alarm_counts_by_month(events(spark, data_dir))
 
 
+def alarm_bursts(spark: SparkSession, data_dir: str, quiet_minutes: int = 60) -> DataFrame:
+    """Each engine's alarms in bursts that a quiet gap separates."""
+    return E.alarm_bursts(events(spark, data_dir), quiet_minutes)
+
+
 def alarm_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms per engine and hour (the batch form of the alarm-rate stream)."""
     return E.alarm_rate_hourly(events(spark, data_dir))

@@ -269,3 +269,9 @@ def services_due_within_horizon(spark: SparkSession, data_dir: str, as_of=None,
 def service_schedule_projection(spark: SparkSession, data_dir: str, as_of=None, horizon_days: int = 365) -> DataFrame:
     """Every occurrence of each planned service up to the horizon, hours basis."""
     return M.schedule_projection(_forecast(spark, data_dir).due, _as_date(as_of), horizon_days)
+
+
+def service_overdue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned services that an engine's counters have passed since they were last done."""
+    forecast = _forecast(spark, data_dir)
+    return M.services_overdue(forecast.plan_rows, forecast.tables.service_records, forecast.profile)

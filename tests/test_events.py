@@ -76,3 +76,17 @@ def test_alarm_counts_by_month(spark):
         for r in EV.alarm_counts_by_month(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
     )
     assert got == [("2024-01-01", "High", 1), ("2024-02-01", "", 1), ("2024-02-01", "High", 2)]
+
+
+def test_bursts_are_cut_by_gaps_longer_than_the_quiet_time(spark):
+    draw, start = random.Random(3), dt.datetime(2024, 1, 1, 22)
+    times = [(asset, start + dt.timedelta(minutes=draw.choice([1, 60, 61]) * n)) for asset in "AB" for n in range(40)]
+    rows = [(asset, t, draw.choice("xyz"), None, "High", None, str(n)) for n, (asset, t) in enumerate(times + times[:9])] + [("A", None, "x", None, None, None, None)]
+    found = sorted(tuple(r) for r in EV.alarm_bursts(spark.createDataFrame(rows, EVENT_SCHEMA)).collect())
+    bursts = []
+    for asset, t, code in sorted((r[0], r[1], r[2]) for r in rows if r[1]):
+        if not bursts or bursts[-1][0] != asset or t - bursts[-1][2] > dt.timedelta(hours=1):
+            bursts.append([asset, t, t, 0, set()])
+        bursts[-1][2], bursts[-1][3] = t, bursts[-1][3] + 1
+        bursts[-1][4].add(code)
+    assert found == [(asset, a, b, n, sorted(codes)) for asset, a, b, n, codes in bursts] and len(found) > 3

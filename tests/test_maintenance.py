@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.headers import log_members
-from fleetlake.operators.maintenance import due_dates, schedule_projection
+from fleetlake.operators.maintenance import due_dates, schedule_projection, services_overdue
 from fleetlake.operators.usage import counter_ranges
 from fleetlake.plans.maintenance import Forecast
 from fleetlake.sources.tables import open_tables
@@ -126,3 +126,13 @@ def test_projection_lists_every_occurrence_and_leaves_out_far_ones(spark):
     found = sorted((r.asset, r.occurrence, r.due_date) for r in schedule_projection(due, dt.date(2024, 3, 1), 92).collect())
     day = lambda n: dt.date(2024, 3, 3) + dt.timedelta(days=n)
     assert found == [("A", 1, day(15)), ("A", 2, day(40)), ("A", 3, day(65)), ("A", 4, day(90))] + [("past", k + 1, day(25 * k - 40)) for k in range(6)]
+
+
+def test_overdue_services_count_from_their_latest_record(fleet):
+    forecast = Forecast(*fleet)
+    found = {(r.asset, r.service_name): (r.done_smh, r.overdue_hours, r.overdue_litres) for r in services_overdue(forecast.plan_rows, forecast.tables.service_records, forecast.profile).collect()}
+    # PM1 was recorded at one hour for engines with a record, and never for the one without.
+    assert found[("none", "PM1")] == (None, 850.0, 34_000.0) and found[("none", "PM2")] == (None, 100.0, 4_000.0)
+    assert found[("late", "PM1")] == (1.0, 849.0, 33_999.0) and ("late", "PM2") not in found
+    assert ("ahead", "PM1") not in found and ("none", "OVH") not in found and ("silent", "PM1") not in found
+    assert found[("second", "OVH")] == (None, 1100.0, 44_000.0)
