@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.calendar import month_start, second_of
@@ -10,6 +10,7 @@ from fleetlake.functions.text import serial_from_unit_name
 from fleetlake.operators.rules import Sentinels
 from fleetlake.operators.sequences import running_count, with_previous
 from fleetlake.schema import EVENT_COLUMNS
+from fleetlake.sources.stage import stage
 
 TEXT_CELLS = ("type", "source", "severity", "description")
 EVENT_KEY = list(EVENT_COLUMNS)
@@ -195,3 +196,36 @@ def alarm_bursts(events: DataFrame, quiet_minutes: int = 60) -> DataFrame:
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.sum("n").alias("n_alarms"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("codes"),
     ).drop("burst")
+
+
+def alarm_precursors(events: DataFrame, window_hours: int = 24) -> DataFrame:
+    """How often each code is followed, on the same engine, by a high-severity alarm of another code.
+
+    ``lift`` compares a code's share of followed alarms with that of all alarms.
+    Time is cut into blocks as long as the window.  An alarm's window is then
+    the rest of its own block and the beginning of the next, where the smallest
+    and the greatest code so far tell whether there is another code than its own.
+    """
+    span = window_hours * 3600
+    own = F.struct(F.col("second").alias("at"), F.lit(False).alias("next"), F.when(F.col("high"), F.col("code")).alias("high_code"))
+    reach = F.struct((F.col("second") + span).alias("at"), F.lit(True).alias("next"), F.lit(None).cast("string").alias("high_code"))
+    alarms = events.where(F.col("ts").isNotNull()).groupBy("asset", "code", F.unix_seconds("ts").alias("second")).agg(
+        F.count("*").alias("n"), F.coalesce(F.max(F.col("severity") == "High"), F.lit(False)).alias("high"),
+    )
+    looks = alarms.select("asset", "code", "second", "n", F.explode(F.array(own, reach)).alias("look")).select("*", "look.*")
+    block = Window.partitionBy("asset", F.floor(F.col("at") / span))
+    later = block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    so_far = block.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def other_code(frame) -> Column:
+        return (F.min("high_code").over(frame) != F.col("code")) | (F.max("high_code").over(frame) != F.col("code"))
+
+    looks = looks.withColumns({"later": other_code(later), "so_far": other_code(so_far)})
+    hit = F.coalesce(F.when(F.col("next"), F.col("so_far")).otherwise(F.col("later")), F.lit(False))
+    followed = looks.groupBy("asset", "code", "second").agg(F.first("n").alias("n"), F.max(hit).alias("followed"))
+    codes = stage(followed.groupBy("code").agg(
+        F.sum("n").alias("n_alarms"), F.coalesce(F.sum(F.when(F.col("followed"), F.col("n"))), F.lit(0)).alias("n_followed"),
+    ), "precursors")
+    overall = codes.agg(F.sum("n_followed") / F.sum("n_alarms")).scalar()
+    share = F.col("n_followed") / F.col("n_alarms")
+    return codes.select("code", "n_alarms", "n_followed", share.alias("share"), F.try_divide(share, overall).alias("lift"))

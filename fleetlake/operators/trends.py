@@ -81,6 +81,14 @@ def signal_means(history: DataFrame, keys: list[str], parameters=TREND_PARAMETER
     return stacked.select("asset", "s.parameter", *(k for k in keys if k != "asset"), "s.wmean", "s.n")
 
 
+def band_means(history: DataFrame, parameters=TREND_PARAMETERS) -> DataFrame:
+    """Mean and count per engine, signal and load band: ``band_statistics`` without median and spread."""
+    wide = history.groupBy("asset", band_label(F.col("load"), 10.0).alias("load_band")).agg(
+        *(F.struct(F.lit(c).alias("parameter"), F.avg(c).alias("mean"), F.count(c).alias("n")).alias(f"s_{c}") for c in parameters)
+    )
+    return wide.select("asset", "load_band", F.explode(F.array(*(f"s_{c}" for c in parameters))).alias("s")).select("asset", "load_band", "s.*")
+
+
 def weighted_means(stats: DataFrame, keys: list[str]) -> DataFrame:
     """Count-weighted mean of band means per key and parameter; null without values."""
     return stats.groupBy(*keys).agg(

@@ -141,6 +141,11 @@ def alarm_bursts(spark: SparkSession, data_dir: str, quiet_minutes: int = 60) ->
     return E.alarm_bursts(events(spark, data_dir), quiet_minutes)
 
 
+def alarm_precursors(spark: SparkSession, data_dir: str, window_hours: int = 24) -> DataFrame:
+    """The alarm codes that tend to come before a high-severity alarm."""
+    return E.alarm_precursors(events(spark, data_dir), window_hours)
+
+
 def alarm_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms per engine and hour (the batch form of the alarm-rate stream)."""
     return E.alarm_rate_hourly(events(spark, data_dir))

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.operators import maintenance as M
 from fleetlake.operators import sequences as SQ
 from fleetlake.operators import trends as TR
+from fleetlake.operators.peers import peer_benchmark
+from fleetlake.operators.voyages import voyages
 from fleetlake.plans.telemetry import TelemetryRun, history
 from fleetlake.session import scratch_path
 from fleetlake.sources.stage import stage
+from fleetlake.sources.tables import open_tables
 
 BASELINE_COLUMNS = ["asset", "parameter", "load_band", "mean", "median", "std", "n"]
 MONTHLY_COLUMNS = ["asset", "parameter", "month", "load_band", "mean", "median", "std", "n"]
@@ -123,6 +127,17 @@ def running_sessions(spark: SparkSession, data_dir: str, max_gap_minutes: int =
     return SQ.sessions(history(spark, data_dir), max_gap_minutes)
 
 
+def voyage_log(spark: SparkSession, data_dir: str, min_speed: float = 1.0, max_stop_minutes: int = 60) -> DataFrame:
+    """Each vessel's voyages with distance sailed and fuel burnt."""
+    return voyages(history(spark, data_dir), min_speed, max_stop_minutes)
+
+
+def fleet_peer_benchmark(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Each engine's signals against those of the other engines of its model at the same load."""
+    registry = M.registry_dimension(open_tables(spark, data_dir).asset_registry)
+    return peer_benchmark(TR.band_means(history(spark, data_dir)), registry, tolerance)
+
+
 def counter_reset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-meter segments per engine between counter resets."""
     return SQ.counter_segments(history(spark, data_dir))

@@ -90,3 +90,21 @@ def test_bursts_are_cut_by_gaps_longer_than_the_quiet_time(spark):
         bursts[-1][2], bursts[-1][3] = t, bursts[-1][3] + 1
         bursts[-1][4].add(code)
     assert found == [(asset, a, b, n, sorted(codes)) for asset, a, b, n, codes in bursts] and len(found) > 3
+
+
+def test_precursors_match_a_look_at_all_later_alarms(spark):
+    draw, start = random.Random(9), dt.datetime(2024, 3, 1)
+    times = [start + dt.timedelta(hours=draw.choice([0, 1, 23, 24, 25, 48, 90, 91]), seconds=draw.randint(0, 1)) for _ in range(70)]
+    rows = {(draw.choice("AB"), t, draw.choice("vwxyz"), None, draw.choice(["High", "Low", None, None]), None, draw.choice("st")) for t in times}
+    rows |= {("C", start, "lonely", None, "High", None, None), ("C", None, "x", None, "High", None, None)}
+    found = {r.code: r for r in EV.alarm_precursors(spark.createDataFrame(list(rows), EVENT_SCHEMA)).collect()}
+    dated = [r for r in rows if r[1]]
+    day = dt.timedelta(hours=24)
+    hits = [r[2] for r in dated if any(o[0] == r[0] and o[4] == "High" and o[2] != r[2] and dt.timedelta() < o[1] - r[1] <= day for o in dated)]
+    assert found.keys() == {r[2] for r in dated} and 0 < len(hits) < len(dated) and found["lonely"].n_followed == 0
+    for code, row in found.items():
+        n = sum(r[2] == code for r in dated)
+        assert (row.n_alarms, row.n_followed, row.share) == (n, hits.count(code), hits.count(code) / n)
+        assert abs(row.lift - row.share / (len(hits) / len(dated))) < 1e-9
+    quiet = EV.alarm_precursors(spark.createDataFrame([r for r in rows if r[0] == "C"], EVENT_SCHEMA)).collect()
+    assert [(r.n_followed, r.lift) for r in quiet] == [(0, None)]
