@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetlake.llm.texts import ALPHANUMERIC, LOWER, annotate, byte_set, share, slices, text_bytes
 
-# Documents of each language that training reads at most, chosen by a hash of
-# their text.  Languages with fewer documents are read whole.
+# Different texts of each language that training reads at most, those with the
+# smallest hashes.  Languages with fewer texts are read whole.
 TRAINING_DOCS = 5_000
 FEATURE_BITS = 15
 # Below this score the two nearest languages are equally likely for all one can tell.
@@ -67,13 +67,19 @@ def trigrams(data: np.ndarray) -> np.ndarray:
 
 
 def train_languages(labelled: DataFrame, column: str = "text", label: str = "lang", training_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit a model on at most ``training_docs`` texts of each label; null texts and labels are left out."""
+    """Fit a model on at most ``training_docs`` different texts of each label; null texts and labels are left out.
+
+    Copies of a text count once, so every label is learnt however often its texts repeat.
+    """
     rows = labelled.select(F.col(column).alias("text"), F.col(label).cast("string").alias("lang")).dropna()
-    totals = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
-    if not totals:
+    key = F.xxhash64("text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    first = rows.select("lang", key.alias("key")).distinct().withColumn("place", place).where(F.col("place") <= training_docs)
+    bounds = first.groupBy("lang").agg(F.max("key")).collect()
+    if not bounds:
         return LanguageModel([], np.zeros((0, 1 << FEATURE_BITS)))
-    part = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, training_docs / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(1 << 20) * part[F.col("lang")])
+    bound = F.create_map(*(F.lit(x) for pair in bounds for x in pair))
+    chosen = rows.where(key <= bound[F.col("lang")]).distinct()
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
