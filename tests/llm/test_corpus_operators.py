@@ -180,6 +180,12 @@ def test_languages_are_told_apart_on_texts_not_seen(spark):
     assert [row.lang_pred == "und" for row in identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_a_language_of_few_texts_with_many_copies_is_learnt(spark):
+    rows = [("hola que tal amigo", "es")] * 300 + [(f"the thing number {i} is there", "en") for i in range(300)]
+    model = train_languages(spark.createDataFrame(rows, "text string, lang string"), training_docs=5)
+    assert model.languages == ["en", "es"]
+
+
 def test_targets_stop_at_the_most_a_source_can_give(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 100), ("c", 0)], "source string, source_size bigint")
     found = {row.source: row.target for row in source_targets(sizes).collect()}
@@ -211,6 +217,27 @@ def test_secrets_stand_alone_or_with_their_complement(spark):
     assert by_id(redact_secrets(found))[3].text == "id [secret] [secret]"
 
 
+def test_strong_secrets_and_masks_match_plain_patterns(spark):
+    draw = random.Random(6)
+    parts = ["password=", "api_key: '", "Token = ", "AKIA", "ABCDEFGHIJKLMNOP", "0123456789abcdef", "deadbeef", "é ", " ", "\n", "plain words "]
+    source = ["".join(draw.choices(parts, k=k)) for k in (0, 1, 5, 20, 80, 99, 100, 101, 400, 3000)]
+    found = find_secrets(spark.createDataFrame(list(enumerate(source)), "doc_id bigint, text string"))
+    masked = by_id(redact_secrets(found))
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for doc_id, spans in found.select("doc_id", "secrets").collect():
+        text = source[doc_id]
+        plain = [(m.start(), 0, m.end()) for m in re.finditer(assign, text) if len(m[2]) >= 12]
+        plain += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        plain += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assert [(s.start, s.rank, s.end) for s in spans if s.rank < 3] == sorted(plain)
+        pieces, at = [], 0
+        for span in spans:
+            if span.start >= at:
+                pieces += [text[at : span.start], "[secret]"]
+            at = max(at, span.end)
+        assert masked[doc_id].text == "".join(pieces) + text[at:]
+
+
 def test_licences_are_placed_and_aligned(spark):
     rows = [
         (1, "Under the MIT-License or Apache\nlicense; GNU General Public License"), (2, None), (3, "license mit general"),
@@ -222,6 +249,28 @@ def test_licences_are_placed_and_aligned(spark):
     assert (found[2].n_words, found[2].labels, found[3].labels) == (0, [], [])
 
 
+def test_a_licence_that_is_only_named_gets_no_label(spark):
+    whole = {label: template for label, template, _ in TEMPLATES}
+    rows = [
+        (1, "We do not accept code under the Eclipse Public License, see boost software license FAQ"),
+        (2, "x " * 50_000 + whole["boost"] + " y" * 50_000), (3, " ".join(sorted(whole["mpl"].split())) + " mozilla public license"),
+    ]
+    found = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert found[1].labels == [] == found[3].labels and (found[2].labels, found[2].n_words) == (["boost"], 100_009)
+
+
+def test_notices_match_a_plain_search(spark):
+    draw = random.Random(8)
+    words = ["mit", "license", "apache", "general", "public", "LICENSE", "MIT", "gnu", "é"]
+    source = ["".join(draw.choice(words) + draw.choice([" ", "-", "\n"]) for _ in range(draw.randint(0, 60))) for _ in range(40)]
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(source)), "doc_id bigint, text string")))
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for doc_id, text in enumerate(source):
+        own = re.findall(r"[^\W_]+", text.lower())
+        places = sorted((i, label) for phrase, label in phrases.items() for i in range(len(own)) if tuple(own[i : i + len(phrase)]) == phrase)
+        assert [(p["at"], p["label"]) for p in found[doc_id].places] == places and found[doc_id].labels == sorted({label for _, label in places})
+
+
 def test_every_licence_of_a_file_is_labelled(spark):
     whole = {label: template for label, template, _ in TEMPLATES}
     rows = [(1, "\n".join(whole.values())), (2, whole["mit"] + "\n" + whole["mpl"]), (3, whole["isc"])]
