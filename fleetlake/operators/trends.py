@@ -8,6 +8,9 @@ multiplied by the number of signals before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from fleetlake.functions.calendar import month_start
 from fleetlake.schema import TREND_PARAMETERS
 
 STAT_FIELDS = ("mean", "median", "std", "n", "total")
+# The share of a group's values on either side of its median among which the exact median is sought.
+MEDIAN_MARGIN = 0.001
 
 
 def with_trend_keys(history: DataFrame, band_width: float = 10.0) -> DataFrame:
@@ -48,29 +53,43 @@ def _stats(c: str) -> Column:
     return F.struct(
         F.lit(c).alias("parameter"),
         F.avg(value).alias("mean"),
-        F.median(value).alias("median"),
         F.stddev_samp(value).alias("std"),
         F.count(value).alias("n"),
         F.sum(value).alias("total"),
+        F.percentile_approx(value, [0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN], round(10 / MEDIAN_MARGIN)).alias("around"),
     ).alias(f"s_{c}")
 
 
+def _median_within(c: str) -> Column:
+    """The median of a signal whose values are first moved to the nearest end of the range around it."""
+    around = F.col(f"s_{c}.around")
+    return F.median(F.when(F.col(c).isNotNull(), F.greatest(F.least(F.col(c), around[1]), around[0]))).alias(f"m_{c}")
+
+
 def band_statistics(history: DataFrame, keys: list[str], parameters=TREND_PARAMETERS) -> DataFrame:
     """Mean, exact median, sample std, count and sum per key, band and signal.
 
     ``keys`` is ``["asset"]`` for the baseline or ``["asset", "month"]`` for
     monthly statistics.  Groups whose values are all null stay, with n 0.
-    The exact median keeps one count per distinct value of a group, so its
-    memory follows the number of distinct readings, not of rows.
+
+    Medians take two passes.  The first one finds, with a sketch of fixed
+    size, a narrow range that holds each median.  The second one moves all
+    values outside the range to its ends, which leaves the median where it
+    is, and takes the exact median of what is left: at most one value in
+    500 is counted apart, however many different readings a busy engine has.
     """
+    keys = [*keys, "load_band"]
     keyed = with_trend_keys(history)
-    wide = keyed.groupBy(*keys, "load_band").agg(*[_stats(c) for c in parameters])
-    stacked = wide.select(
-        *keys, "load_band", F.explode(F.array(*[F.col(f"s_{c}") for c in parameters])).alias("s")
-    )
-    return stacked.select(*keys, "load_band", "s.*").select(
-        "asset", "parameter", *[k for k in keys if k != "asset"], "load_band", *STAT_FIELDS
+    wide = keyed.groupBy(*keys).agg(*[_stats(c) for c in parameters])
+    first = wide.select(*(F.col(k).alias(f"of_{k}") for k in keys), *(f"s_{c}" for c in parameters))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys))
+    # Within a group all first-pass figures are equal, so any of them stands for the group.
+    both = keyed.select(*keys, *parameters).join(first, same).groupBy(*keys).agg(
+        *(F.first(f"s_{c}").alias(f"s_{c}") for c in parameters), *(_median_within(c) for c in parameters)
     )
+    signals = F.array(*(F.col(f"s_{c}").withField("median", F.col(f"m_{c}")).dropFields("around") for c in parameters))
+    stacked = both.select(*keys, F.explode(signals).alias("s")).select(*keys, "s.*")
+    return stacked.select("asset", "parameter", *[k for k in keys if k != "asset"], *STAT_FIELDS)
 
 
 def signal_means(history: DataFrame, keys: list[str], parameters=TREND_PARAMETERS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
 from pyspark.sql import functions as F
@@ -41,6 +42,23 @@ def test_band_statistics_match_python(spark):
     assert got[("B", None)]["mean"] == 60.0
 
 
+def test_medians_of_many_different_values_are_exact(spark):
+    chance = random.Random(5)
+    day = dt.datetime(2024, 1, 10)
+    # Made-up readings: all different, nearly all equal, two far values in equal numbers, and one odd row more.
+    values = {
+        "A": [chance.lognormvariate(0, 3) * chance.choice((-1, 1)) for _ in range(30_001)],
+        "B": [chance.gauss(50, 9) for _ in range(20_000)],
+        "C": [7.25] * 5_000 + [float(i) for i in range(4_000)],
+        "D": [-1.0, 1e9] * 3_000,
+        "E": [-1.0, 1e9] * 3_000 + [1e9],
+    }
+    rows = spark.createDataFrame([(a, day, 5.0, v) for a, own in values.items() for v in own], "asset string, ts timestamp, load double, rpm double")
+    got = TR.band_statistics(rows.repartition(7), ["asset", "month"], ["rpm"]).collect()
+    assert {r["asset"]: r["median"] for r in got} == {a: statistics.median(own) for a, own in values.items()}
+    assert {r["asset"]: r["n"] for r in got} == {a: len(own) for a, own in values.items()}
+
+
 def test_weighted_mean_is_count_weighted(spark):
     stats = spark.createDataFrame(
         [("A", "p", "0.0-10.0", 10.0, 1, 10.0), ("A", "p", "10.0-20.0", 20.0, 3, 60.0), ("B", "p", None, None, 0, None)],
