@@ -1,10 +1,12 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and pieces.
 
-The fingerprint is text: a root digest, a colon, and the tree below it.
-Sections are separated by ``;``, paragraphs by ``,``, and every piece of a
-paragraph is ``PIECE_DIGITS`` hexadecimal digits.  Equal roots mean equal
-texts; below roots that differ, equal branches are skipped and only differing
-ones are followed, which locates edits.
+Hashes are built upwards: a paragraph's from its pieces, a section's from its
+paragraphs, and the root's from the sections.  The fingerprint is text: the
+root, a colon, and the sections, separated by ``;``.  A section is its own
+hash followed by its paragraphs, each after a ``,``; a paragraph is its own
+hash followed by ``PIECE_DIGITS`` digits for every piece.  Equal roots mean
+equal texts.  Below roots that differ, branches are compared by their own
+hashes, and only those without an equal are opened, which locates edits.
 """
 
 from __future__ import annotations
@@ -19,71 +21,94 @@ from pyspark.sql import DataFrame, functions as F
 
 from fleetlake.llm.texts import annotate
 
-PIECE_DIGITS = 6
+ROOT_DIGITS, BRANCH_DIGITS, PIECE_DIGITS = 32, 12, 6
 # A piece ends with a sentence, at the latest after 32 characters.
 _PIECE = re.compile(r"[^.!?]{0,31}[.!?]+\s*|[^.!?]{1,32}")
 # Besides empty lines, one paragraph in this many ends a section, chosen by its content.
 SECTION_PARAGRAPHS = 16
-# The branches of a tree, one level below another.
-_SECTION, _PARAGRAPH = re.compile("[^;]+").findall, re.compile("[^,;]+").findall
-_PIECE_DIGITS = re.compile(f"[0-9a-f]{{{PIECE_DIGITS}}}").findall
 
 
-def fingerprint(text: str, known: dict[str, str] | None = None) -> str:
-    """The fingerprint of a text.  ``known`` keeps the branches of paragraphs met before."""
+def fingerprint(text: str, known: dict[str, tuple[str, str]] | None = None) -> str:
+    """The fingerprint of a text.  ``known`` keeps the hashes and branches of paragraphs met before."""
     known = {} if known is None else known
-    digest, sections, own = xxhash.xxh3_64_hexdigest, [], []
+    piece_hash, branch_hash = xxhash.xxh3_64_hexdigest, xxhash.xxh3_128_hexdigest
+    hashes, sections, own_hashes, own = [], [], [], []
+
+    def end_section():
+        hashes.append(branch_hash("".join(own_hashes)))
+        sections.append(",".join([hashes[-1][:BRANCH_DIGITS], *own]))
+        own_hashes.clear()
+        own.clear()
+
     for line in text.split("\n"):
-        branch = known.get(line)
-        if branch is None:
-            branch = known[line] = "".join([digest(piece)[:PIECE_DIGITS] for piece in _PIECE.findall(line)])
+        if line not in known:
+            pieces = [piece_hash(piece) for piece in _PIECE.findall(line)]
+            digest = branch_hash("".join(pieces))
+            known[line] = digest, digest[:BRANCH_DIGITS] + "".join([piece[:PIECE_DIGITS] for piece in pieces])
+        digest, branch = known[line]
+        own_hashes.append(digest)
         own.append(branch)
-        if not branch or int(branch[:4], 16) % SECTION_PARAGRAPHS == 0:
-            sections.append(",".join(own))
-            own = []
-    sections.append(",".join(own))
-    return f"{xxhash.xxh3_128_hexdigest(text)}:{';'.join(sections)}"
+        if not line or int(digest[:4], 16) % SECTION_PARAGRAPHS == 0:
+            end_section()
+    if own:
+        end_section()
+    return f"{branch_hash(''.join(hashes))}:{';'.join(sections)}"
+
+
+def _sections(tree: str) -> list[str]:
+    return tree[ROOT_DIGITS + 1 :].split(";")
+
+
+def _paragraphs(sections: Iterable[str]) -> list[str]:
+    return [paragraph for section in sections for paragraph in section.split(",")[1:]]
+
+
+def _pieces(branches: Iterable[str]) -> int:
+    """The number of pieces in some sections or paragraphs."""
+    return sum(len(b) - BRANCH_DIGITS - (BRANCH_DIGITS + 1) * b.count(",") for b in branches) // PIECE_DIGITS
+
+
+def _unmatched(branches: list[str], others: list[str]) -> list[int]:
+    """The places of the branches that have no equal among the others, each of which is an equal once."""
+    there = Counter([other[:BRANCH_DIGITS] for other in others])
+    alone = []
+    for i, branch in enumerate(branches):
+        if there[branch[:BRANCH_DIGITS]] > 0:
+            there[branch[:BRANCH_DIGITS]] -= 1
+        else:
+            alone.append(i)
+    return alone
 
 
 def likeness(a: str, b: str) -> float:
     """The share of two documents' pieces that they have in common, from 0 to 1."""
-    if a[:32] == b[:32]:
+    if a[:ROOT_DIGITS] == b[:ROOT_DIGITS]:
         return 1.0
-    size = sum(len(x) - 33 - x.count(",") - x.count(";") for x in (a, b))
-    common, left, right = 0, a[33:], b[33:]
-    for split in (_SECTION, _PARAGRAPH, _PIECE_DIGITS):
-        one, two = split(left), split(right)
-        if set(one).isdisjoint(two):
-            continue
-        one, two = Counter(one), Counter(two)
-        for branch in one.keys() & two.keys():
-            n = min(one[branch], two[branch])
-            common += n * (len(branch) - branch.count(","))
-            one[branch] -= n
-            two[branch] -= n
-        if split is not _PIECE_DIGITS:
-            left, right = ",".join(one.elements()), ",".join(two.elements())
-    return 2 * common / size if size else 0.0
+    left, right = _sections(a), _sections(b)
+    size = _pieces(left) + _pieces(right)
+    for opened in (_paragraphs, list):
+        one, two = _unmatched(left, right), _unmatched(right, left)
+        left, right = opened(left[i] for i in one), opened(right[i] for i in two)
+    # Whatever was matched on the way down is common; of the paragraphs left, only equal pieces are.
+    apart = _pieces(left) + _pieces(right)
+    one, two = (
+        Counter([p[i : i + PIECE_DIGITS] for p in side for i in range(BRANCH_DIGITS, len(p), PIECE_DIGITS)]) for side in (left, right)
+    )
+    return (size - apart + 2 * (one & two).total()) / size if size else 0.0
 
 
 def changed_paragraphs(a: str, b: str) -> list[int]:
     """The lines of the first text, from 0, whose branch the second text lacks."""
-    if a[:32] == b[:32]:
+    if a[:ROOT_DIGITS] == b[:ROOT_DIGITS]:
         return []
-    there, changed, line = Counter(b[33:].split(";")), [], 0
-    rest = Counter(part for section, n in (there - Counter(a[33:].split(";"))).items() for part in section.split(",") * n)
-    for section in a[33:].split(";"):
-        paragraphs = section.split(",")
-        if there[section] > 0:
-            there[section] -= 1
-        else:
-            for i, part in enumerate(paragraphs):
-                if rest[part] > 0:
-                    rest[part] -= 1
-                else:
-                    changed.append(line + i)
-        line += len(paragraphs)
-    return changed
+    left, right = _sections(a), _sections(b)
+    first_line = [0]
+    for section in left:
+        first_line.append(first_line[-1] + section.count(","))
+    alone = _unmatched(left, right)
+    lines = [line for i in alone for line in range(first_line[i], first_line[i + 1])]
+    there = _paragraphs(right[i] for i in _unmatched(right, left))
+    return [lines[i] for i in _unmatched(_paragraphs(left[i] for i in alone), there)]
 
 
 def fingerprint_documents(docs: DataFrame, column: str = "text", keep_text: bool = True) -> DataFrame:

@@ -279,6 +279,27 @@ def test_every_licence_of_a_file_is_labelled(spark):
     assert found[3].labels == ["isc"] and found[3].score == pytest.approx(1)
 
 
+def test_branches_compare_like_whole_lists_of_pieces():
+    draw = random.Random(11)
+    lines = ["", "", "a", "One. Two! Three?", "x" * 100, *(" ".join(draw.choices("abcdef", k=30)) for _ in range(40))]
+    made = ["\n".join(draw.choices(lines, k=draw.randint(1, 60))) for _ in range(60)] + ["", "\n", "\n\n"]
+    made += [text.replace("a b", "a c", 1) for text in made[:20]] + [text + "\nmore" for text in made[:20]]
+
+    def pieces(text):
+        return Counter(piece for line in text.split("\n") for piece in re.findall(r"[^.!?]{0,31}[.!?]+\s*|[^.!?]{1,32}", line))
+
+    for a in made:
+        for b in draw.sample(made, 10) + [a + " ", a]:
+            one, two = fingerprint(a), fingerprint(b)
+            assert (one == two) == (a == b) == (one[:32] == two[:32])
+            size, changed = (pieces(a) + pieces(b)).total(), changed_paragraphs(one, two)
+            best = 2 * (pieces(a) & pieces(b)).total() / size if size else 0
+            # Pieces of equal paragraphs are never matched elsewhere, so the order of matching can cost a few.
+            assert a == b or 0 <= best - likeness(one, two) < 0.1 and likeness(one, two) == likeness(two, one)
+            missing = Counter(a.split("\n")) - Counter(b.split("\n"))
+            assert Counter(a.split("\n")[i] for i in changed) == missing or set(missing) <= {a.split("\n")[i] for i in changed}
+
+
 def test_fingerprints_tell_equality_and_locate_edits():
     text = "First line. It goes on.\nSecond line here.\n\nThird line, the last."
     edited = text.replace("Second", "Other")
