@@ -128,6 +128,13 @@ def test_projection_lists_every_occurrence_and_leaves_out_far_ones(spark):
     assert found == [("A", 1, day(15)), ("A", 2, day(40)), ("A", 3, day(65)), ("A", 4, day(90))] + [("past", k + 1, day(25 * k - 40)) for k in range(6)]
 
 
+def test_schedule_leaves_out_engines_that_stand_still(fleet):
+    ranges, tables = fleet
+    still = ranges.withColumn("low_smh", F.when(F.col("asset") == "late", F.col("high_smh")).otherwise(F.col("low_smh")))
+    found = {r.asset for r in schedule_projection(Forecast(still, tables).due, dt.date(2024, 3, 1), 9000).collect()}
+    assert "none" in found and "late" not in found
+
+
 def test_overdue_services_count_from_their_latest_record(fleet):
     forecast = Forecast(*fleet)
     found = {(r.asset, r.service_name): (r.done_smh, r.overdue_hours, r.overdue_litres) for r in services_overdue(forecast.plan_rows, forecast.tables.service_records, forecast.profile).collect()}
