@@ -105,7 +105,7 @@ def usage_rate_fit(history: DataFrame) -> DataFrame:
     fit = points.groupBy("asset").agg(
         F.regr_slope("y", "t").alias("slope_per_day"),
         F.regr_intercept("y", "t").alias("intercept"),
-        F.corr("t", "y").alias("_r"),
+        F.regr_r2("y", "t").alias("_r2"),
         F.var_pop("y").alias("_vy"),
         F.count_distinct("t").alias("_nt"),
         F.count(F.lit(1)).alias("n_points"),
@@ -114,6 +114,6 @@ def usage_rate_fit(history: DataFrame) -> DataFrame:
         "asset",
         "slope_per_day",
         "intercept",
-        F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).alias("r2"),
+        F.when(F.col("_vy") > 0, F.col("_r2")).alias("r2"),
         F.col("n_points").cast("long"),
     )

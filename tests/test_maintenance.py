@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.headers import log_members
 from fleetlake.operators.maintenance import due_dates, schedule_projection, services_overdue
-from fleetlake.operators.usage import counter_ranges
+from fleetlake.operators.usage import counter_ranges, usage_rate_fit
 from fleetlake.plans.maintenance import Forecast
 from fleetlake.sources.tables import open_tables
 
@@ -135,6 +135,17 @@ def test_schedule_leaves_out_engines_that_stand_still(fleet):
     assert "none" in found and "late" not in found
 
 
+def test_rate_fit_of_an_engine_that_stands_still(spark):
+    start = dt.datetime(2023, 1, 2)
+    rows = [(asset, start + dt.timedelta(days=day), hours) for asset, series in
+            {"runs": (100.0, 110.0, 120.0), "still": (70.0, 70.0, 70.0), "once": (5.0,)}.items() for day, hours in enumerate(series)]
+    found = {r.asset: r for r in usage_rate_fit(spark.createDataFrame(rows, "asset string, ts timestamp, smh double")).collect()}
+    assert found.keys() == {"runs", "still"}
+    runs = found["runs"]
+    assert (runs.slope_per_day, runs.intercept, runs.r2, runs.n_points) == pytest.approx((10.0, 100.0, 1.0, 3))
+    assert (found["still"].slope_per_day, found["still"].intercept, found["still"].r2) == (0.0, 70.0, None)
+
+
 def test_overdue_services_count_from_their_latest_record(fleet):
     forecast = Forecast(*fleet)
     found = {(r.asset, r.service_name): (r.done_smh, r.overdue_hours, r.overdue_litres) for r in services_overdue(forecast.plan_rows, forecast.tables.service_records, forecast.profile).collect()}
