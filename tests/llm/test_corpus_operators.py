@@ -10,6 +10,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import xxhash
@@ -28,6 +29,8 @@ from fleetlake.llm.near_duplicates import near_duplicates
 from fleetlake.llm.repeats import remove_repeats
 from fleetlake.llm.secrets import find_secrets, redact_secrets
 from fleetlake.llm.token_counts import PieceCounter
+from fleetlake.session import checkpoint_root
+from fleetlake.sources.stage import Scratch
 
 SCHEMA = "doc_id bigint, text string, source string, n_words string, row string"
 
@@ -169,6 +172,15 @@ def test_scores_do_not_depend_on_which_weights_travel_to_the_tasks(docs, monkeyp
     }
 
 
+def test_scoring_leaves_only_the_scores_on_disk(docs):
+    spark = docs.sparkSession
+    root = Path(checkpoint_root(spark), "fleetlake")
+    before = set(root.glob("*"))
+    assert score_texts(docs, F.col("doc_id") % 4 != 1).count() == docs.count()
+    assert {path.name.rsplit("-", 1)[0] for path in set(root.glob("*")) - before} == {"scores"}
+    assert spark.conf.get(Scratch.CLEANUP) == "false"
+
+
 def test_languages_are_told_apart_on_texts_not_seen(spark):
     draw, parts = random.Random(3), {"en": ["the", "th", "ing", "ow"], "de": ["ich", "sch", "ung", "ü"], "fr": ["eau", "qu", "é", "oi"]}
     rows = [(i, "".join(draw.choice([*parts[lang], " "]) for _ in range(60)), lang) for i, lang in enumerate(list(parts) * 40)]
