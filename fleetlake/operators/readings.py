@@ -155,13 +155,17 @@ def drop_empty_rows(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("empty")).select("archive", "member", "line_no", "asset")
 
 
-def _cell_class(raw: F.Column, sentinels: Sentinels, parsed: F.Column) -> F.Column:
-    """'empty', 'sentinel', 'failed' or 'valid' for one cell."""
+# One letter per kind of cell, and the column that counts it.
+CELL_KINDS = {"e": "n_empty", "s": "n_sentinel", "f": "n_failed", "v": "n_valid"}
+
+
+def _cell_kind(raw: F.Column, sentinels: Sentinels, parsed: F.Column) -> F.Column:
+    """The letter of ``CELL_KINDS`` for one cell."""
     return (
-        F.when(raw.isNull() | (F.trim(raw) == ""), F.lit("empty"))
-        .when(sentinels.is_sentinel(raw), F.lit("sentinel"))
-        .when(parsed.isNull(), F.lit("failed"))
-        .otherwise(F.lit("valid"))
+        F.when(raw.isNull() | (F.trim(raw) == ""), F.lit("e"))
+        .when(sentinels.is_sentinel_parsed(raw, parsed), F.lit("s"))
+        .when(parsed.isNull(), F.lit("f"))
+        .otherwise(F.lit("v"))
     )
 
 
@@ -206,38 +210,33 @@ def signal_quality_monthly(cells: DataFrame, sentinels: Sentinels) -> DataFrame:
     """Cell quality per (asset, month, canonical): empty, sentinel, failed, valid.
 
     Every cell at a chosen position counts, ts excluded; a line too short
-    for the position counts as empty.  Counted in wide form with conditional
-    sums, then stacked: the raw lines are never multiplied by the number of
-    signals.
+    for the position counts as empty.  A line is judged to a short text with
+    one letter per signal.  Lines of an engine and month with equal texts are
+    counted together, and only these counts are stacked by signal.
     """
+    parsed = cells.select(
+        "asset",
+        "raw_ts",
+        *[F.col(f"{part}_{c}") for c in SIGNALS for part in ("pos", "raw")],
+        *[numeric_value(F.col(f"raw_{c}")).alias(f"num_{c}") for c in SIGNALS],
+    )
     raw_ts = F.col("raw_ts")
     ts = F.when(~F.coalesce(sentinels.is_sentinel(raw_ts), F.lit(False)), parse_sample_time(raw_ts))
-    judged = cells.select(
-        "asset",
-        month_start(ts).alias("month"),
-        *[
-            F.when(
-                F.col(f"pos_{c}").isNotNull(),
-                _cell_class(F.col(f"raw_{c}"), sentinels, numeric_value(F.col(f"raw_{c}"))),
-            ).alias(f"k_{c}")
-            for c in SIGNALS
-        ],
-    )
-    aggs = []
-    for c in SIGNALS:
-        k = F.col(f"k_{c}")
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("canonical"),
-                F.count(k).alias("n_cells"),
-                F.count(F.when(k == "empty", True)).alias("n_empty"),
-                F.count(F.when(k == "sentinel", True)).alias("n_sentinel"),
-                F.count(F.when(k == "failed", True)).alias("n_failed"),
-                F.count(F.when(k == "valid", True)).alias("n_valid"),
-            ).alias(f"q_{c}")
+    kinds = [
+        F.when(F.col(f"pos_{c}").isNull(), F.lit("-")).otherwise(_cell_kind(F.col(f"raw_{c}"), sentinels, F.col(f"num_{c}")))
+        for c in SIGNALS
+    ]
+    judged = parsed.select("asset", month_start(ts).alias("month"), F.concat(*kinds).alias("kinds"))
+    counted = judged.groupBy("asset", "month", "kinds").agg(F.count(F.lit(1)).alias("n"))
+    by_signal = F.array(
+        *[F.struct(F.lit(c).alias("canonical"), F.substring("kinds", i, 1).alias("kind")) for i, c in enumerate(SIGNALS, 1)]
+    )
+    stacked = counted.select("asset", "month", "n", F.explode(by_signal).alias("q")).select("asset", "month", "n", "q.*")
+    return (
+        stacked.where(F.col("kind") != "-")
+        .groupBy("asset", "month", "canonical")
+        .agg(
+            F.sum("n").alias("n_cells"),
+            *[F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(name) for kind, name in CELL_KINDS.items()],
         )
-    per_month = judged.groupBy("asset", "month").agg(*aggs)
-    stacked = per_month.select(
-        "asset", "month", F.explode(F.array(*[F.col(f"q_{c}") for c in SIGNALS])).alias("q")
-    ).select("asset", "month", "q.*")
-    return stacked.where(F.col("n_cells") > 0)
+    )
