@@ -75,3 +75,14 @@ def test_drift_status_limits_are_strict_and_signed(spark):
     )
     got = [r[0] for r in df.select(TR.drift_status(F.col("m"), F.col("b"))).collect()]
     assert got == ["within", "above", "within", "below", "no_data", "below", "within"]
+
+
+def test_rows_are_gathered_before_sketches_are_made(spark):
+    start = dt.datetime(2024, 1, 10)
+    rows = [(f"E{i % 5}", start + dt.timedelta(seconds=i), 15.0, float(i)) for i in range(400)]
+    first_pass = TR.band_statistics(_history(spark, rows), ["asset", "month"], ["coolant_temp"])
+    assert {(r["asset"], r["n"], r["median"]) for r in first_pass.collect()} == {(f"E{i}", 80, 197.5 + i) for i in range(5)}
+    plan = first_pass._jdf.queryExecution().executedPlan().toString()
+    # The first exchange below an aggregate carries the rows themselves.
+    lowest = [line for line in plan.splitlines() if "Exchange" in line][-1]
+    assert "REPARTITION_BY_COL" in lowest
