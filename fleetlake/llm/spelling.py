@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fleetlake.llm.texts import LOWER, RunHasher, byte_set, find_runs, slices, text_bytes
+from fleetlake.session import scratch_path
 from fleetlake.sources.stage import stage
 
 LEAST_LETTERS = 7
@@ -78,9 +79,9 @@ def near_words(words: DataFrame) -> DataFrame:
     ``a``, ``n_a``, ``b`` and ``n_b``; ``b`` is the longer one of two lengths.
     """
     nodes = stage(_trie(words.where(F.length("word") <= TRIE_LETTERS)), "trie")
-    links = _near_long_words(words.where(F.length("word") >= TRIE_LETTERS))
-    frontier = None
-    for depth in range(TRIE_LETTERS + 1):
+    deepest = nodes.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
+    frontier, levels = None, []
+    for depth in range(deepest + 1):
         here = nodes.where(F.col("depth") == depth)
         # ``skip`` is the letter just inserted.  It must not come next: of the places
         # in a run of equal letters where one more makes the same word, only the last counts.
@@ -94,13 +95,13 @@ def near_words(words: DataFrame) -> DataFrame:
         joined = frontier.join(here.toDF("a", "letters_a", "n_a", "_a"), "a").join(reached.toDF("b", "letters_b", "n_b", "_b"), "b")
         onward = F.array_except(F.array_intersect("letters_a", "letters_b"), F.array("skip"))
         level = joined.select("a", "n_a", "b", "n_b", onward.alias("onward"))
-        level = stage(level.where((F.size("onward") > 0) | (F.col("n_a").isNotNull() & F.col("n_b").isNotNull())), "frontier")
-        links = links.union(level.where("n_a is not null and n_b is not null").select("a", "n_a", "b", "n_b"))
-        if level.isEmpty() and nodes.where(F.col("depth") > depth).isEmpty():
-            break
+        levels.append(scratch_path(words.sparkSession, "frontier"))
+        level = stage(level.where((F.size("onward") > 0) | (F.col("n_a").isNotNull() & F.col("n_b").isNotNull())), "frontier", levels[-1])
         onward = level.select("a", "b", F.explode("onward").alias("letter"))
         frontier = onward.select(F.concat("a", "letter").alias("a"), F.concat("b", "letter").alias("b"), F.lit("").alias("skip"))
-    return links
+    # All levels are read as one table: a union would plan, and run, a scan for each.
+    found = words.sparkSession.read.schema(level.schema).parquet(*levels).where("n_a is not null and n_b is not null")
+    return found.select("a", "n_a", "b", "n_b").union(_near_long_words(words.where(F.length("word") >= TRIE_LETTERS)))
 
 
 def _trie(words: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def spelling_variants(docs: DataFrame, column: str = "text") -> DataFrame:
     Null and empty texts have no words.
     """
     words = stage(count_words(docs, column).where((F.length("word") >= LEAST_LETTERS) & (F.col("n") >= LEAST_COUNT)), "words")
-    links = near_words(words)
+    links = stage(near_words(words), "near-words")
     both = links.toDF("word", "n", "near", "near_n").union(links.select("b", "n_b", "a", "n_a"))
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near", "near_n"))
     found = both.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))

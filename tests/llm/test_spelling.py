@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from fleetlake.llm.spelling import spelling_variants
+from fleetlake.llm.spelling import near_words, spelling_variants
 
 
 def near(a: str, b: str) -> bool:
@@ -54,3 +54,10 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
 def test_texts_without_words_give_an_empty_table(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("",), ("short",)], "text string")).count() == 0
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_the_plan_of_all_pairs_does_not_grow_with_the_length_of_words(spark):
+    words = spark.createDataFrame([("a" * 20, 2), ("a" * 21, 3), ("b" * 9, 5)], "word string, n bigint")
+    pairs = near_words(words)
+    assert pairs.collect() == [("a" * 20, 2, "a" * 21, 3)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
